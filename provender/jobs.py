@@ -11,15 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from provender.config import DEFAULT
-from provender.functions.columns import as_double, exact_sum, month_start
-from provender.operators import feeds, inventory, items, pricing
+from provender.functions.columns import as_double
+from provender.operators import approx, demand, feeds, inventory, items, pricing, quality, sales
 from provender.operators.temporal import carry_forward, date_spine as spine, reporting_calendar as calendar_of
 from provender.plans import inventory_daily as daily
-from provender.plans.invoice_fact import build_invoice_fact, invoice_fact_columns
+from provender.plans.invoice_fact import build_invoice_fact, invoice_fact_columns, priced_invoice_lines
 from provender.plans.item_master import item_master as build_item_master
 from provender.sources import store
 from provender.sources.storage import job_dir
 from provender.sources.tables import Tables
+from provender.streaming import jobs as streams
 
 LIVE_INVOICE_COLUMNS = ["asinvoiceid", "ascustomerid", "asdcitemid", "invoice_date", "delivered_quantity",
                         "delivered_cost", "restaurant_number", "product_number", "dc_number"]
@@ -85,10 +86,8 @@ def stored_invoices_since(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invoice_contract_value(spark: SparkSession, root: str) -> DataFrame:
-    f = invoice_fact_columns(build_invoice_fact(_tables(spark, root)))
-    return f.select("asinvoiceid", "product_number", "dc_number",
-                    month_start(F.col("invoice_date")).alias("invoice_month"),
-                    "lcr_delivered_price", "lcr_inventory_value")
+    return priced_invoice_lines(_tables(spark, root)).select(
+        "asinvoiceid", "product_number", "dc_number", "invoice_month", "lcr_delivered_price", "lcr_inventory_value")
 
 
 # ---- pricing -----------------------------------------------------------------------------------------
@@ -262,4 +261,136 @@ def sales_repair_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-_ = exact_sum
+# ---- sales rollups -----------------------------------------------------------------------------------
+
+def weekly_item_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return sales.item_sales(t.invoices, t.invoice_deletes, by="week")
+
+
+def daily_item_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return sales.item_sales(t.invoices, t.invoice_deletes, by="day")
+
+
+def dc_category_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    return sales.dc_category_monthly_sales(_fact(spark, root))
+
+
+def contract_price_variance(spark: SparkSession, root: str) -> DataFrame:
+    return sales.contract_price_variance(_fact(spark, root))
+
+
+def contract_price_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return sales.contract_price_coverage(_fact(spark, root))
+
+
+def store_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
+    return sales.store_monthly_spend(_fact(spark, root))
+
+
+def store_demand_by_market(spark: SparkSession, root: str) -> DataFrame:
+    return sales.store_demand_by_market(_fact(spark, root))
+
+
+# ---- data quality --------------------------------------------------------------------------------------
+
+def crosswalk_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return quality.crosswalk_gaps(t.invoices, t.snapshots, t.customer_mapping, t.item_mapping)
+
+
+def tombstone_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return quality.tombstone_audit(t.invoice_deletes, t.invoices, t.snapshot_deletes, t.snapshots)
+
+
+def duplicate_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_invoice_lines(_tables(spark, root).invoices)
+
+
+def late_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_invoice_lines(_tables(spark, root).invoices)
+
+
+# ---- sketches, samples, outliers -----------------------------------------------------------------------
+
+def _live(t: Tables, invoices: DataFrame | None = None) -> DataFrame:
+    return feeds.live_invoices(invoices if invoices is not None else t.invoices, t.customer_mapping,
+                               t.item_mapping, t.invoice_deletes)
+
+
+def approx_stores_per_item(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_stores_per_item(_live(_tables(spark, root)))
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_price_quantiles(_fact(spark, root))
+
+
+def heavy_items_per_dc(spark: SparkSession, root: str) -> DataFrame:
+    return approx.heavy_items_per_dc(_live(_tables(spark, root)))
+
+
+def invoice_sample_by_dc(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """About ``fraction`` of each DC's live invoice lines, the same rows for the same seed."""
+    t = _tables(spark, root)
+    drawn = approx.scan_random(t.invoices, seed)
+    live = _live(t, drawn).withColumn("_u", approx.mix_random("_u", "store_key", "product_key", "dc_key"))
+    return approx.sample_by_group(live, "dc_number", fraction, seed).select(
+        "asinvoiceid", "ascustomerid", "asdcitemid", "invoice_date", "delivered_quantity", "delivered_cost",
+        "restaurant_number", "product_number", "dc_number")
+
+
+def invoice_price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.price_outliers(_live(_tables(spark, root)))
+
+
+# ---- demand --------------------------------------------------------------------------------------------
+
+def weekly_demand_series(spark: SparkSession, root: str, until_last_complete_week: bool = False) -> DataFrame:
+    t = _tables(spark, root)
+    weekly = sales.item_sales(t.invoices, t.invoice_deletes, by="week")
+    if not until_last_complete_week:
+        return demand.weekly_series(weekly)
+    last = demand.last_complete_week(t.invoices)
+    weekly = weekly.join(F.broadcast(last), F.col("week_start_date") <= F.col("last_week"), "left_semi")
+    return demand.weekly_series(weekly, until=last)
+
+
+def weekly_demand_smoothing(spark: SparkSession, root: str) -> DataFrame:
+    return demand.exponential_smoothing(weekly_demand_series(spark, root), alpha=0.3).select(
+        "asdcitemid", "week_start_date", "quantity", "smoothed")
+
+
+def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return demand.forecast_weekly_demand(weekly_demand_series(spark, root, until_last_complete_week=True))
+
+
+def stockout_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fits the stock-out model on the live snapshots and scores each item's latest snapshot."""
+    t = _tables(spark, root)
+    examples = demand.stockout_examples(feeds.live_snapshots(t.snapshots, t.item_mapping, t.snapshot_deletes))
+    return demand.stockout_risk(examples, demand.fit_stockout_model(examples))
+
+
+# ---- streaming -----------------------------------------------------------------------------------------
+
+def stream_live_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_live_invoices(spark, root, job_dir(spark, "stream_live_invoices", root))
+
+
+def stream_invoice_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_invoice_upsert(spark, root, job_dir(spark, "stream_invoice_upsert", root))
+
+
+def stream_daily_item_sales(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_daily_item_sales(spark, root, job_dir(spark, "stream_daily_item_sales", root))
+
+
+def stream_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_latest_snapshot(spark, root, job_dir(spark, "stream_latest_snapshot", root))
+
+
+def stream_hourly_load_volume(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_hourly_load_volume(spark, root, job_dir(spark, "stream_hourly_load_volume", root))

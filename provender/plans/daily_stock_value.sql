@@ -1,0 +1,4 @@
+-- Daily stock value, balance on hand, on hand and distinct products per DC from the daily position.
+SELECT inventory_date, dc_number, sum(inventory_value) AS inventory_value, sum(boh_qty) AS boh,
+       sum(total_on_hand_qty) AS on_hand, count(DISTINCT product_number) AS products
+FROM inventory_daily GROUP BY 1, 2

@@ -44,18 +44,19 @@ PRODUCT_COLUMNS = [
     "manufacturer_number", "manufacturer_name",
 ]
 
-ZERO = F.lit(0).cast("decimal(18,4)")
 
+def _zero():
+    return F.lit(0).cast("decimal(18,4)")
 
-def build_invoice_fact(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
-    """The 63-column enriched invoice fact plus the ``invoice_month`` storage column."""
+
+def priced_invoice_lines(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
+    """Live invoice lines with ``invoice_month`` and the month's landed-cost groups (left join).
+
+    A group reaches a line only when the line's product and DC have rows in
+    the product and partner tables; otherwise the price is NULL. Two currencies
+    give two rows.
+    """
     live = live_invoices(t.invoices, t.customer_mapping, t.item_mapping, t.invoice_deletes, settings)
-    stores = t.stores.select("restaurant_number_w_sat", *[c for c, _ in STORE_COLUMNS + STORE_COLUMNS_2])
-    products = t.products.select(F.col("product_number").alias("_p_number"), *PRODUCT_COLUMNS,
-                                 "ipc_pk_qty", "ipc_pack_size")
-    partners = t.partners.select(F.col("trading_partner_number").alias("_t_number"),
-                                 *[c for c, _ in DC_COLUMNS])
-    # Landed-cost groups reach a line only through existing product and DC rows.
     known_dc = t.partners.select(F.col("trading_partner_number").alias("procurer_number")).distinct()
     cost = (
         monthly_landed_cost(t.prices, t.products)
@@ -64,15 +65,29 @@ def build_invoice_fact(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
         .select(F.col("procurer_number").alias("_c_dc"), F.col("product_number").alias("_c_product"),
                 F.col("reporting_month").alias("_c_month"), "contract_delivered_price")
     )
-    f = (
+    return (
         live.withColumn("invoice_month", month_start(F.col("invoice_date")))
+        .join(cost, (F.col("product_key") == F.col("_c_product")) & (F.col("dc_key") == F.col("_c_dc"))
+              & (F.col("invoice_month") == F.col("_c_month")), "left")
+        .withColumn("lcr_delivered_price", F.coalesce(F.col("contract_delivered_price"), F.lit(0.0)))
+        .withColumn("lcr_inventory_value",
+                    F.coalesce(F.col("contract_delivered_price") * F.col("delivered_quantity"), F.lit(0.0)))
+    )
+
+
+def build_invoice_fact(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
+    """The 63-column enriched invoice fact plus the ``invoice_month`` storage column."""
+    stores = t.stores.select("restaurant_number_w_sat", *[c for c, _ in STORE_COLUMNS + STORE_COLUMNS_2])
+    products = t.products.select(F.col("product_number").alias("_p_number"), *PRODUCT_COLUMNS,
+                                 "ipc_pk_qty", "ipc_pack_size")
+    partners = t.partners.select(F.col("trading_partner_number").alias("_t_number"),
+                                 *[c for c, _ in DC_COLUMNS])
+    f = (
+        priced_invoice_lines(t, settings)
         .join(stores, F.col("store_key") == F.col("restaurant_number_w_sat"), "left")
         .join(products, F.col("product_key") == F.col("_p_number"), "left")
         .join(F.broadcast(partners), F.col("dc_key") == F.col("_t_number"), "left")
-        .join(cost, (F.col("product_key") == F.col("_c_product")) & (F.col("dc_key") == F.col("_c_dc"))
-              & (F.col("invoice_month") == F.col("_c_month")), "left")
     )
-    price = F.col("contract_delivered_price")
     return f.select(
         *[F.col(c).alias(a) for c, a in STORE_COLUMNS],
         F.lit("").alias("market_region"),
@@ -83,17 +98,16 @@ def build_invoice_fact(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
         F.weekofyear("invoice_date").alias("invoice_week"),
         week_start(F.col("invoice_date")).alias("week_start_date"),
         "invoice_number",
-        F.coalesce(F.col("delivered_quantity"), ZERO).alias("delivered_quantity"),
-        F.coalesce(F.col("unit_price"), ZERO).alias("unit_price"),
-        F.coalesce(F.col("delivered_cost"), ZERO).alias("delivered_cost"),
+        F.coalesce(F.col("delivered_quantity"), _zero()).alias("delivered_quantity"),
+        F.coalesce(F.col("unit_price"), _zero()).alias("unit_price"),
+        F.coalesce(F.col("delivered_cost"), _zero()).alias("delivered_cost"),
         blank_default(F.col("po_number"), settings.po_placeholder).alias("po_number"),
         "case_multiplier",
         F.col("quantityuom").alias("quantity_uom"),
         "dc_product_number", "dc_product_name",
         F.col("ipc_pk_qty").alias("pack_quantity"),
         F.col("ipc_pack_size").alias("pack_size"),
-        F.coalesce(price, F.lit(0.0)).alias("lcr_delivered_price"),
-        F.coalesce(price * F.col("delivered_quantity"), F.lit(0.0)).alias("lcr_inventory_value"),
+        "lcr_delivered_price", "lcr_inventory_value",
         "restaurant_number", "product_number", "dc_number",
         "invoice_month",
     )

@@ -1,0 +1,4 @@
+-- Stock value per DC and category on month-end reporting days, from the daily position.
+SELECT inventory_date, dc_number, category_l4, sum(inventory_value) AS inventory_value,
+       sum(total_on_hand_qty) AS on_hand, sum(boh_qty) AS boh, count(*) AS rows
+FROM inventory_daily WHERE month_end = 'Y' GROUP BY 1, 2, 3

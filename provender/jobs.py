@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from provender.config import DEFAULT
 from provender.functions.columns import as_double
 from provender.operators import approx, demand, feeds, inventory, items, pricing, quality, sales
-from provender.operators.temporal import carry_forward, date_spine as spine, reporting_calendar as calendar_of
+from provender.operators.temporal import (calendar_dates, carry_forward, date_spine as spine,
+                                         reporting_calendar as calendar_of)
 from provender.plans import inventory_daily as daily
 from provender.plans.invoice_fact import build_invoice_fact, invoice_fact_columns, priced_invoice_lines
 from provender.plans.item_master import item_master as build_item_master
@@ -178,7 +179,7 @@ def date_spine(spark: SparkSession, root: str) -> DataFrame:
 def carry_forward_days(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     live = feeds.live_snapshots(t.snapshots, t.item_mapping, t.snapshot_deletes)
-    return carry_forward(live, calendar_of(t.snapshots), DEFAULT.lookback_days)
+    return carry_forward(live, calendar_dates(t.snapshots), DEFAULT.lookback_days)
 
 
 def carried_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -79,27 +79,23 @@ def invoiced_by_day(weighted_invoices: DataFrame) -> DataFrame:
     )
 
 
-def invoice_sales_by_day(daily: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
-    """Invoiced WTD and previous-week quantities per DC item and reporting day.
+def invoice_sales_by_day(daily: DataFrame) -> DataFrame:
+    """Invoiced WTD and previous-week quantities per DC item and day.
 
     ``wtd_invoiced`` sums invoice days from the Sunday of the day's week through
     the day; ``w1_invoiced`` sums the whole previous Sunday-to-Saturday week.
-    Both are NULL when there are no lines or all quantities are NULL. When a
-    calendar is given only its days are kept.
+    Both are NULL when there are no lines or all quantities are NULL. Each
+    invoice day is spread once over the days it feeds: the rest of its week
+    (WTD) and every day of the following week (W1), at most 14 rows, with
+    plain day offsets so the spread stays in generated code.
     """
     d = F.col("invoice_date")
-    wtd = (
-        daily.select("asdcitemid", "qty",
-                     F.explode(F.sequence(d, F.date_add(week_start(d), 6))).alias("inventory_date"))
-        .groupBy("asdcitemid", "inventory_date").agg(F.sum("qty").alias("wtd_invoiced"))
-    )
-    weekly = daily.groupBy("asdcitemid", week_start(d).alias("_week")).agg(F.sum("qty").alias("w1_invoiced"))
-    w1 = weekly.select(
-        "asdcitemid", "w1_invoiced",
-        F.explode(F.sequence(F.date_add("_week", 7), F.date_add("_week", 13))).alias("inventory_date"),
+    k = F.col("_k")
+    day = F.date_add(week_start(d), k)
+    return (
+        daily.select("asdcitemid", "invoice_date", "qty", F.explode(F.sequence(F.lit(0), F.lit(13))).alias("_k"))
+        .where((k >= 7) | (day >= d))
+        .groupBy("asdcitemid", day.alias("inventory_date"))
+        .agg(F.sum(F.when(k < 7, F.col("qty"))).alias("wtd_invoiced"),
+             F.sum(F.when(k >= 7, F.col("qty"))).alias("w1_invoiced"))
     )
-    if calendar is not None:
-        days = F.broadcast(calendar.select("inventory_date"))
-        wtd = wtd.join(days, "inventory_date", "left_semi")
-        w1 = w1.join(days, "inventory_date", "left_semi")
-    return wtd.join(w1, ["asdcitemid", "inventory_date"], "full_outer")

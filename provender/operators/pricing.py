@@ -52,41 +52,50 @@ def price_neighbourhood(monthly: DataFrame) -> DataFrame:
 
     One row per combination of a group of the month (or none), of the next
     month (or none) and of the previous month (or none), for every month that
-    is next to or equal to some priced month. Columns ``price``, ``price_nm`` and
-    ``price_pm`` are NULL when absent. Missing months are never skipped over.
+    is next to or equal to some priced month. Columns ``price``, ``price_nm``
+    and ``price_pm`` are NULL when absent; ``priced`` tells whether the month
+    itself has a group. Missing months are never skipped over.
+
+    Each group is emitted once per role (its own month, as the next month of
+    the month before, as the previous month of the month after) and regrouped
+    by month, so the monthly aggregate is computed once. A regrouped key holds
+    at most three entries per currency.
     """
+    k = ["buyer_number", "product_number"]
     g = monthly.where(
         F.col("buyer_number").isNotNull() & F.col("product_number").isNotNull()
         & F.col("reporting_month").isNotNull()
-    ).select("buyer_number", "product_number", "reporting_month", "contract_delivered_price")
-    k = ["buyer_number", "product_number"]
-    months = g.select(
-        *k, F.explode(F.array(
-            F.col("reporting_month"),
-            F.add_months(F.col("reporting_month"), 1),
-            F.add_months(F.col("reporting_month"), -1),
-        )).alias("reporting_month")
-    ).distinct()
-    cur = g.withColumnRenamed("contract_delivered_price", "price")
-    nxt = g.select(*k, F.add_months("reporting_month", -1).alias("reporting_month"),
-                   F.col("contract_delivered_price").alias("price_nm"))
-    prv = g.select(*k, F.add_months("reporting_month", 1).alias("reporting_month"),
-                   F.col("contract_delivered_price").alias("price_pm"))
-    on = [*k, "reporting_month"]
-    return months.join(cur, on, "left").join(nxt, on, "left").join(prv, on, "left")
+    )
+    entry = F.struct(F.col("contract_delivered_price").alias("p"))
+    m = F.col("reporting_month")
+    roles = F.array(*[
+        F.struct(month.alias("reporting_month"), F.lit(role).alias("role"), entry.alias("e"))
+        for role, month in ((0, m), (1, F.add_months(m, -1)), (2, F.add_months(m, 1)))
+    ])
+    tagged = g.select(*k, F.explode(roles).alias("t")).select(*k, "t.*")
+    grouped = tagged.groupBy(*k, "reporting_month").agg(
+        *[F.collect_list(F.when(F.col("role") == role, F.col("e"))).alias(name)
+          for role, name in ((0, "_cur"), (1, "_nm"), (2, "_pm"))])
+    none = F.array(F.struct(F.lit(None).cast("double").alias("p")))
+
+    def options(c: str):
+        return F.when(F.size(c) > 0, F.col(c)).otherwise(none)
+
+    return (
+        grouped.withColumn("priced", F.size("_cur") > 0)
+        .select(*k, "reporting_month", "priced", F.explode(options("_cur")).alias("_c"), "_nm", "_pm")
+        .select(*k, "reporting_month", "priced", "_c", F.explode(options("_nm")).alias("_n"), "_pm")
+        .select(*k, "reporting_month", "priced", F.col("_c.p").alias("price"), F.col("_n.p").alias("price_nm"),
+                F.explode(options("_pm")).alias("_p"))
+        .select(*k, "reporting_month", "priced", "price", "price_nm", F.col("_p.p").alias("price_pm"))
+    )
 
 
 def adjacent_month_prices(monthly: DataFrame) -> DataFrame:
     """Price, next-month price and previous-month price for each priced buyer, product and month."""
-    n = price_neighbourhood(monthly)
-    priced = monthly.where(F.col("buyer_number").isNotNull() & F.col("product_number").isNotNull()
-                           & F.col("reporting_month").isNotNull()).select(
-        "buyer_number", "product_number", "reporting_month").distinct()
     on = ["buyer_number", "product_number", "reporting_month"]
-    return (
-        n.join(priced, on, "left_semi")
-        .select(*on, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("price", "price_nm", "price_pm")])
-    )
+    return price_neighbourhood(monthly).where(F.col("priced")).select(
+        *on, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("price", "price_nm", "price_pm")])
 
 
 def price_change_history(monthly: DataFrame) -> DataFrame:

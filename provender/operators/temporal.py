@@ -18,24 +18,34 @@ from provender.functions.columns import flag, is_month_end, week_start
 SERIES = ["trading_partner_number", "product_number"]
 
 
-def reporting_calendar(snapshots: DataFrame) -> DataFrame:
-    """Distinct snapshot dates of the raw feed with latest-day, month-end and week-start flags.
+def calendar_dates(snapshots: DataFrame) -> DataFrame:
+    """Distinct dates of the raw snapshot feed (deleted and unmapped snapshots count)."""
+    return snapshots.select("inventory_date").where(F.col("inventory_date").isNotNull()).distinct()
 
-    Deleted and unmapped snapshots count: the calendar is the raw feed's dates.
-    """
-    dates = snapshots.select("inventory_date").where(F.col("inventory_date").isNotNull()).distinct()
-    latest = snapshots.agg(F.max("inventory_date").alias("latest_inventory_date"))
+
+def latest_date(snapshots: DataFrame) -> DataFrame:
+    """One row: the feed's latest date, as ``latest_inventory_date``."""
+    return snapshots.agg(F.max("inventory_date").alias("latest_inventory_date"))
+
+
+def with_calendar_flags(df: DataFrame, latest: DataFrame) -> DataFrame:
+    """Adds ``latest_inventory_date``, ``latest_day``, ``month_end`` and ``week_start_date`` for ``inventory_date``."""
     return (
-        dates.crossJoin(F.broadcast(latest))
+        df.crossJoin(F.broadcast(latest))
         .withColumn("latest_day", flag(F.col("inventory_date") == F.col("latest_inventory_date")))
         .withColumn("month_end", flag(is_month_end(F.col("inventory_date"))))
         .withColumn("week_start_date", week_start(F.col("inventory_date")))
     )
 
 
+def reporting_calendar(snapshots: DataFrame) -> DataFrame:
+    """Distinct snapshot dates of the raw feed with latest-day, month-end and week-start flags."""
+    return with_calendar_flags(calendar_dates(snapshots), latest_date(snapshots))
+
+
 def _calendar_days(calendar: DataFrame) -> DataFrame:
     # One row per day of the feed: bounded by the length of the date range, not by data volume.
-    return F.broadcast(calendar.select("inventory_date"))
+    return F.broadcast(calendar.select("inventory_date").distinct())
 
 
 def series_dates(live: DataFrame, keys: list[str] = SERIES) -> DataFrame:

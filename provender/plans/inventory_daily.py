@@ -27,7 +27,8 @@ from provender.functions.columns import (as_double, month_start, operator_label,
 from provender.operators.feeds import crosswalk_weights, live_snapshots, with_tombstone_multiplicity
 from provender.operators.inventory import MEASURES, balance_on_hand, invoice_sales_by_day, invoiced_by_day
 from provender.operators.pricing import monthly_delivered_price, price_neighbourhood
-from provender.operators.temporal import SERIES, carried_snapshots, carry_forward, reporting_calendar
+from provender.operators.temporal import (SERIES, calendar_dates, carried_snapshots, carry_forward, latest_date,
+                                         with_calendar_flags)
 from provender.sources.tables import Tables
 
 PARTNER_COLUMNS = ["trading_partner_type", "is_active", "trading_partner_name", "shipping_city",
@@ -52,7 +53,7 @@ PRICE_KEYS = ["price", "price_nm", "price_pm"]
 SEASON_KEYS = ["s_cad_moving_seasonal_factor", "s_moving_seasonal_factor"]
 
 
-def snapshot_invoice_sales(t: Tables, calendar: DataFrame, mapped_only: bool) -> DataFrame:
+def snapshot_invoice_sales(t: Tables, mapped_only: bool) -> DataFrame:
     """Invoiced WTD and W1 per DC item and reporting day, as the position counts them.
 
     Tombstoned lines count once per tombstone row. With ``mapped_only`` lines
@@ -65,21 +66,20 @@ def snapshot_invoice_sales(t: Tables, calendar: DataFrame, mapped_only: bool) ->
         cw, iw = crosswalk_weights(t.customer_mapping, t.item_mapping, t.products)
         inv = (inv.join(iw, "asdcitemid", "inner").join(cw, "ascustomerid", "inner")
                .withColumn("weight", F.col("weight") * F.col("item_weight") * F.col("customer_weight")))
-    return invoice_sales_by_day(invoiced_by_day(inv), calendar)
+    return invoice_sales_by_day(invoiced_by_day(inv))
 
 
 def position_rows(t: Tables, settings: Settings = DEFAULT, mapped_only: bool = False) -> DataFrame:
     """Pre-regroup rows of the daily position: one per carried snapshot and price combination."""
     live = live_snapshots(t.snapshots, t.item_mapping, t.snapshot_deletes, settings)
-    calendar = reporting_calendar(t.snapshots)
-    carried = carry_forward(live, calendar, settings.lookback_days)
+    carried = carry_forward(live, calendar_dates(t.snapshots), settings.lookback_days)
 
     known_dc = t.partners.select(F.col("trading_partner_number").alias("buyer_number")).distinct()
     known_product = t.products.select("product_number").distinct()
     monthly = (monthly_delivered_price(t.prices)
                .join(F.broadcast(known_dc), "buyer_number", "left_semi")
                .join(known_product, "product_number", "left_semi"))
-    prices = price_neighbourhood(monthly).withColumnRenamed("buyer_number", "trading_partner_number")
+    prices = price_neighbourhood(monthly).drop("priced").withColumnRenamed("buyer_number", "trading_partner_number")
     carried = (carried.withColumn("reporting_month", month_start(F.col("last_reported")))
                .join(prices, [*SERIES, "reporting_month"], "left").drop("reporting_month"))
 
@@ -89,10 +89,9 @@ def position_rows(t: Tables, settings: Settings = DEFAULT, mapped_only: bool = F
     seasonal = t.seasonal.select(F.col("cal_date").alias("last_reported"),
                                  F.col("cad_moving_seasonal_factor").alias("s_cad_moving_seasonal_factor"),
                                  F.col("moving_seasonal_factor").alias("s_moving_seasonal_factor"))
-    sales = snapshot_invoice_sales(t, calendar, mapped_only)
+    sales = snapshot_invoice_sales(t, mapped_only)
     return (
-        carried_snapshots(carried, snaps)
-        .join(F.broadcast(calendar), "inventory_date", "inner")
+        with_calendar_flags(carried_snapshots(carried, snaps), latest_date(t.snapshots))
         .join(F.broadcast(partners), F.col("trading_partner_number") == F.col("t_trading_partner_number"), "left")
         .join(products, F.col("product_number") == F.col("p_product_number"), "left")
         .join(F.broadcast(seasonal), "last_reported", "left")
@@ -167,8 +166,7 @@ def carried_rows(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
     All snapshot columns are kept, plus ``age_days``.
     """
     live = live_snapshots(t.snapshots, t.item_mapping, t.snapshot_deletes, settings)
-    calendar = reporting_calendar(t.snapshots)
-    carried = carry_forward(live, calendar, settings.lookback_days)
+    carried = carry_forward(live, calendar_dates(t.snapshots), settings.lookback_days)
     return carried_snapshots(carried, live).withColumn(
         "age_days", F.datediff(F.col("inventory_date"), F.col("last_reported")))
 
@@ -176,8 +174,7 @@ def carried_rows(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
 def repaired_sales(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
     """Per carried snapshot: reported and repaired W1 and WTD, with all invoices counted."""
     carried = carried_rows(t, settings)
-    calendar = reporting_calendar(t.snapshots)
-    sales = snapshot_invoice_sales(t, calendar, mapped_only=False)
+    sales = snapshot_invoice_sales(t, mapped_only=False)
     return (
         carried.join(sales, ["asdcitemid", "inventory_date"], "left")
         .select(
@@ -195,7 +192,7 @@ def repaired_sales(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
 def seasonal_factor_pick(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
     """Seasonal factor per carried product, DC and day, Canadian or default by the DC's country."""
     live = live_snapshots(t.snapshots, t.item_mapping, t.snapshot_deletes, settings)
-    carried = carry_forward(live, reporting_calendar(t.snapshots), settings.lookback_days)
+    carried = carry_forward(live, calendar_dates(t.snapshots), settings.lookback_days)
     partners = t.partners.select(F.col("trading_partner_number").alias("_tp"), "shipping_country")
     seasonal = t.seasonal.withColumnRenamed("cal_date", "last_reported")
     return (

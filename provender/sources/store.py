@@ -18,6 +18,8 @@ crosswalk or dimension table can touch every month and triggers a rebuild.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import time
 import uuid
 from dataclasses import dataclass
@@ -76,6 +78,7 @@ class Manifest:
     gen: str
     dims: str
     months: dict  # invoice_month -> (data generation or None, fingerprint tuple)
+    fact_schema: str = ""
 
 
 def _new_generation() -> str:
@@ -84,22 +87,19 @@ def _new_generation() -> str:
 
 def read_manifest(spark: SparkSession, store: str) -> Manifest | None:
     root = f"{store}/manifest"
-    if not is_directory(spark, root):
+    gens = sorted(_child_values(spark, root, "gen="))
+    if not gens:
         return None
-    m = spark.read.parquet(root)
-    if "gen" not in m.columns:
-        return None
-    latest = m.agg(F.max("gen")).first()[0]
-    if latest is None:
-        return None
-    rows = m.where(F.col("gen") == F.lit(latest)).collect()
+    latest = gens[-1]
+    rows = spark.read.parquet(f"{root}/gen={latest}").collect()
     months = {}
-    dims = ""
+    dims, schema = "", ""
     for r in rows:
         d = r.asDict()
-        dims = d["dims"]
-        months[d["invoice_month"]] = (d["data_gen"], tuple(d[k] for k in sorted(d) if k.startswith(FP_PREFIXES)))
-    return Manifest(latest, dims, months)
+        dims, schema = d["dims"], d["fact_schema"]
+        if d["data_gen"] is not None or any(k.startswith(FP_PREFIXES) for k in d):
+            months[d["invoice_month"]] = (d["data_gen"], _fp_tuple(d))
+    return Manifest(latest, dims, months, schema)
 
 
 FP_PREFIXES = ("lines_", "tomb_", "price_")
@@ -110,24 +110,39 @@ def _fp_tuple(d: dict) -> tuple:
 
 
 def _write_months(spark: SparkSession, fact: DataFrame, store: str, gen: str) -> set:
+    """Writes the fact's months under a new generation; returns the months that got rows."""
     target = f"{store}/data/gen={gen}"
     fact.write.mode("errorifexists").partitionBy("invoice_month").parquet(target)
-    if not is_directory(spark, target):
-        return set()
-    written = spark.read.parquet(target).select("invoice_month").distinct().collect()
-    return {r[0] for r in written}
+    return {m for m in _listed_months(spark, target)}
+
+
+def _child_values(spark: SparkSession, parent: str, prefix: str) -> list[str]:
+    """Values of the ``prefix<value>`` sub-folders of ``parent`` (none when it does not exist)."""
+    if not is_directory(spark, parent):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(parent)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName()[len(prefix):] for st in fs.listStatus(path)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)]
+
+
+def _listed_months(spark: SparkSession, target: str):
+    for value in _child_values(spark, target, "invoice_month="):
+        yield None if value == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(value)
 
 
 def _write_manifest(spark: SparkSession, store: str, gen: str, dims: str, fp_rows: list[dict],
-                    data_gen: dict) -> None:
+                    data_gen: dict, fact_schema: str) -> None:
     rows = []
     for d in fp_rows:
         r = dict(d)
         r["data_gen"] = data_gen.get(d["invoice_month"])
         r["dims"] = dims
+        r["fact_schema"] = fact_schema
         rows.append(r)
     if not rows:
-        rows = [{"invoice_month": None, "data_gen": None, "dims": dims}]
+        rows = [{"invoice_month": None, "data_gen": None, "dims": dims, "fact_schema": fact_schema}]
     df = spark.createDataFrame(rows, schema=_manifest_schema(rows[0]))
     df.coalesce(1).write.mode("errorifexists").parquet(f"{store}/manifest/gen={gen}")
 
@@ -135,7 +150,7 @@ def _write_manifest(spark: SparkSession, store: str, gen: str, dims: str, fp_row
 def _manifest_schema(sample: dict):
     from pyspark.sql import types as T
     fields = [T.StructField("invoice_month", T.DateType()), T.StructField("data_gen", T.StringType()),
-              T.StructField("dims", T.StringType())]
+              T.StructField("dims", T.StringType()), T.StructField("fact_schema", T.StringType())]
     for k in sorted(sample):
         if k.startswith(FP_PREFIXES):
             fields.append(T.StructField(k, T.LongType()))
@@ -170,7 +185,7 @@ def materialize_invoice_fact(spark: SparkSession, t: Tables, store: str, setting
             data_gen[m] = gen if m in written else None
         elif base is not None and m in base.months:
             data_gen[m] = base.months[m][0]
-    _write_manifest(spark, store, gen, dims, fp_rows, data_gen)
+    _write_manifest(spark, store, gen, dims, fp_rows, data_gen, invoice_fact_columns(fact).schema.json())
     return read_manifest(spark, store)
 
 
@@ -200,7 +215,8 @@ def scan_invoice_fact(spark: SparkSession, store: str, since=None) -> DataFrame:
     base = f"{store}/data"
     stored = [(month, gen) for month, (gen, _) in m.months.items() if gen is not None]
     if not stored:
-        raise FileNotFoundError(f"the stored invoice fact under {store} holds no rows")
+        from pyspark.sql import types as T
+        return spark.createDataFrame([], T.StructType.fromJson(json.loads(m.fact_schema)))
     floor = since.replace(day=1) if since is not None else None
     keep = [(month, gen) for month, gen in stored
             if floor is None or (month is not None and month >= floor)]

@@ -58,6 +58,17 @@ def live_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invoice_lines_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of each invoice line, merged batch by batch into a stored table.
+
+    Each run merges the line and tombstone files that arrived since the last
+    run (newer ``loaded_at`` wins, tombstones delete, also when they come
+    first); progress is checkpointed, so no batch is applied twice.
+    """
+    return streams.stream_invoice_upsert(spark, root, job_dir(spark, "invoice_lines_latest", root))
+
+
+def invoice_lines_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """The same table as ``invoice_lines_latest``, recomputed from the whole feeds in one pass."""
     t = _tables(spark, root)
     return feeds.invoice_lines_latest(t.invoices, t.invoice_deletes).select(*t.invoices.columns)
 

@@ -349,7 +349,8 @@ def invoice_sample_by_dc(spark: SparkSession, root: str, fraction: float = 0.01,
     t = _tables(spark, root)
     drawn = approx.scan_random(t.invoices, seed)
     live = _live(t, drawn).withColumn("_u", approx.mix_random("_u", "store_key", "product_key", "dc_key"))
-    return approx.sample_by_group(live, "dc_number", fraction, seed).select(
+    order = ("asinvoiceid", "restaurant_number", "product_number", "loaded_at")
+    return approx.sample_by_group(live, "dc_number", fraction, seed, tiebreak=order).select(
         "asinvoiceid", "ascustomerid", "asdcitemid", "invoice_date", "delivered_quantity", "delivered_cost",
         "restaurant_number", "product_number", "dc_number")
 

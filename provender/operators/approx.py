@@ -40,13 +40,14 @@ def heavy_items_per_dc(live: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def sample_by_group(df: DataFrame, group: str, fraction: float, seed: int, key: str = "_u",
-                    exact_below: int = 250_000) -> DataFrame:
+                    exact_below: int = 250_000, tiebreak: tuple[str, ...] = ()) -> DataFrame:
     """Uniform sample without replacement of about ``fraction`` of each group's rows.
 
     ``df`` must carry a uniform random column ``key`` fixed at scan time, so a
     rerun (or a recomputed partition) draws the same sample. Groups with fewer
     than ``exact_below`` rows get exactly ``round(fraction * n)`` rows (at least
-    one), chosen by rank of the key within the group; larger groups keep rows
+    one), chosen by rank of the key within the group (``tiebreak`` columns
+    settle equal keys, so a recomputed partition picks the same rows); larger groups keep rows
     whose key is below ``fraction``, whose size is within a few tenths of a
     percent of the target and needs no per-group sort.
     """
@@ -54,7 +55,7 @@ def sample_by_group(df: DataFrame, group: str, fraction: float, seed: int, key:
     sized = df.join(sizes, group)
     k = F.greatest(F.lit(1), F.round(F.col("_n") * fraction)).cast("long")
     small = sized.where(F.col("_n") < exact_below)
-    ranked = small.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(key)))
+    ranked = small.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(key, *tiebreak)))
     picked_small = ranked.where(F.col("_r") <= k).drop("_r")
     picked_large = sized.where((F.col("_n") >= exact_below) & (F.col(key) < F.lit(fraction)))
     return picked_small.unionByName(picked_large).drop("_n", key)
@@ -71,17 +72,48 @@ def mix_random(u: str, *cols: str):
     return (F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52))
 
 
+def exact_median(df: DataFrame, key: str, value: str, accuracy: int = 10000) -> DataFrame:
+    """Exact median of ``value`` per ``key`` (mean of the two middle values when the count is even).
+
+    Approximate quantiles (a partial aggregate) bracket the middle ranks of
+    each group; only the rows inside the bracket are ranked, so even a group
+    holding a third of all rows sorts a few parts in ten thousand of them in one
+    task. A group whose bracket misses the middle ranks is ranked in full.
+    """
+    margin = 3.0 / accuracy
+    v = F.col(value)
+    q = F.percentile_approx(v, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy)
+    bounds = df.groupBy(key).agg(q.alias("_q"), F.count(F.lit(1)).alias("_n")).select(
+        key, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"),
+        F.floor((F.col("_n") - 1) / 2).alias("_r1"), F.ceil((F.col("_n") - 1) / 2).alias("_r2"))
+    stats = df.join(bounds, key).groupBy(key).agg(
+        F.sum((v < F.col("_lo")).cast("long")).alias("_below"),
+        F.sum(((v >= F.col("_lo")) & (v <= F.col("_hi"))).cast("long")).alias("_inside"))
+    checked = bounds.join(stats, key).withColumn(
+        "_ok", (F.col("_below") <= F.col("_r1")) & (F.col("_below") + F.col("_inside") > F.col("_r2")))
+    bracket = checked.select(
+        key, "_r1", "_r2",
+        F.when(F.col("_ok"), F.col("_lo")).otherwise(F.lit(float("-inf"))).alias("_lo"),
+        F.when(F.col("_ok"), F.col("_hi")).otherwise(F.lit(float("inf"))).alias("_hi"),
+        F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)).alias("_below"))
+    inside = df.join(bracket, key).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
+    ranked = inside.withColumn(
+        "_pos", F.col("_below") + F.row_number().over(Window.partitionBy(key).orderBy(value)) - 1)
+    return (ranked.where((F.col("_pos") == F.col("_r1")) | (F.col("_pos") == F.col("_r2")))
+            .groupBy(key, "_pos").agg(F.first(value).alias("_v"))
+            .groupBy(key).agg(F.avg("_v").alias("median")))
+
+
 def price_outliers(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Lines whose robust z-score of unit price within their DC item exceeds ``threshold``.
 
-    Median ``m`` and MAD are exact (``median``, with the mean of the two middle
-    values for an even count); ``z = (price - m) / (1.4826 * MAD)``, NULL when
-    MAD is 0.
+    Median ``m`` and MAD are exact (mean of the two middle values for an even
+    count); ``z = (price - m) / (1.4826 * MAD)``, NULL when MAD is 0.
     """
     p = lines.where(F.col("unit_price").isNotNull()).withColumn("_p", F.col("unit_price").cast("double"))
-    med = p.groupBy("asdcitemid").agg(F.median("_p").alias("median_price"))
-    with_med = p.join(med, "asdcitemid")
-    mad = with_med.groupBy("asdcitemid").agg(F.median(F.abs(F.col("_p") - F.col("median_price"))).alias("_mad"))
+    med = exact_median(p, "asdcitemid", "_p").withColumnRenamed("median", "median_price")
+    with_med = p.join(med, "asdcitemid").withColumn("_dev", F.abs(F.col("_p") - F.col("median_price")))
+    mad = exact_median(with_med, "asdcitemid", "_dev").withColumnRenamed("median", "_mad")
     z = F.when(F.col("_mad") != 0, (F.col("_p") - F.col("median_price")) / (F.lit(1.4826) * F.col("_mad")))
     return (
         with_med.join(mad, "asdcitemid")

@@ -93,7 +93,7 @@ def forecast_backtest(series: DataFrame, holdout: int = 8, min_weeks: int = 26,
                       F.countDistinct("asdcitemid").alias("items"))
 
 
-STOCKOUT_FEATURES = ["boh", "on_hand", "week_1", "wtd", "days_on_hand", "on_order", "po_quantity"]
+STOCKOUT_FEATURES = ["boh", "on_hand", "week_1", "wtd", "days_on_hand", "on_order", "po_quantity", "zero_rate"]
 
 
 def stockout_examples(live: DataFrame, horizon_days: int = 14) -> DataFrame:
@@ -101,7 +101,9 @@ def stockout_examples(live: DataFrame, horizon_days: int = 14) -> DataFrame:
 
     The label looks at the item's later live snapshots dated within
     ``(date, date + horizon_days]``; ``labelled`` is false where the feed does
-    not yet reach that far.
+    not yet reach that far. ``zero_rate`` is the share of the item's earlier
+    snapshots whose balance was at or below 0. Windows run per item over its
+    snapshot days.
     """
     from provender.operators.inventory import boh_expr
 
@@ -117,9 +119,11 @@ def stockout_examples(live: DataFrame, horizon_days: int = 14) -> DataFrame:
     )
     day = F.datediff(F.col("inventory_date"), F.lit("1970-01-01"))
     ahead = Window.partitionBy("asdcitemid").orderBy(day).rangeBetween(1, horizon_days)
+    before = Window.partitionBy("asdcitemid").orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
     latest = live.agg(F.max("inventory_date").alias("_latest"))
     return (
-        rows.withColumn("_min_ahead", F.min("boh").over(ahead))
+        rows.withColumn("zero_rate", F.coalesce(F.avg((F.col("boh") <= 0).cast("double")).over(before), F.lit(0.0)))
+        .withColumn("_min_ahead", F.min("boh").over(ahead))
         .crossJoin(F.broadcast(latest))
         .withColumn("label", F.when(F.col("_min_ahead") <= 0, 1.0).otherwise(0.0))
         .withColumn("labelled", F.date_add(F.col("inventory_date"), horizon_days) <= F.col("_latest"))

@@ -39,5 +39,7 @@ def test_refresh_recomputes_changed_months_only_and_equals_rebuild(spark):
 def test_item_master_reads_the_stored_fact(spark):
     root = copy_as_folders(data_root("sf0.001"))
     jobs.invoice_fact(spark, root).count()
-    plan = jobs.item_master(spark, root)._jdf.queryExecution().optimizedPlan().toString()
-    assert "gen=" in plan or "invoice_fact" in plan
+    location = job_dir(spark, "invoice_fact", root)
+    files = jobs.item_master(spark, root).inputFiles()
+    assert any(f"{location}/data/gen=" in f for f in files)
+    assert not any("dc_invoice_transaction" in f for f in files)

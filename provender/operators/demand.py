@@ -1,17 +1,14 @@
 """Weekly demand series, exponential smoothing, forecasts and a stock-out model.
 
 Series are built per DC item from weekly invoiced quantities with the missing
-weeks filled with 0. Exponential smoothing uses its closed form, a running
-sum over the item's weeks, so it stays a built-in window aggregate:
-
-    s_t = (1 - a)^t * (q_0 + sum_{k=1..t} a * (1 - a)^(-k) * q_k)
-
-The window partition of an item holds one row per week, not per line.
+weeks filled with 0, so every per-item step sees one row per week, not per
+line.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import types as T
 
 from provender.functions.columns import week_start
 
@@ -33,13 +30,25 @@ def weekly_series(weekly: DataFrame, until: DataFrame | None = None) -> DataFram
 
 
 def exponential_smoothing(series: DataFrame, alpha: float = 0.3) -> DataFrame:
-    """Adds ``smoothed``: s_0 = q_0, s_t = alpha * q_t + (1 - alpha) * s_(t-1)."""
+    """Adds ``smoothed``: s_0 = q_0, s_t = alpha * q_t + (1 - alpha) * s_(t-1).
+
+    The recursion runs per item over its weekly rows (one row per week, so a
+    group is bounded by the length of the history), in week order, with the
+    same floating-point steps as the definition; a closed form over a running
+    sum drifts by about 1e-9 on histories of several hundred weeks.
+    """
     keep = 1.0 - alpha
-    t = F.col("week_index")
-    term = F.when(t == 0, F.col("quantity")).otherwise(
-        F.lit(alpha) * F.pow(F.lit(1.0 / keep), t) * F.col("quantity"))
-    w = Window.partitionBy("asdcitemid").orderBy("week_index").rowsBetween(Window.unboundedPreceding, 0)
-    return series.withColumn("smoothed", F.pow(F.lit(keep), t) * F.sum(term).over(w))
+
+    def smooth(pdf):
+        pdf = pdf.sort_values("week_index")
+        out, s = [], 0.0
+        for i, q in enumerate(pdf["quantity"].tolist()):
+            s = q if i == 0 else alpha * q + keep * s
+            out.append(s)
+        return pdf.assign(smoothed=out)
+
+    schema = T.StructType([*series.schema.fields, T.StructField("smoothed", T.DoubleType())])
+    return series.groupBy("asdcitemid").applyInPandas(smooth, schema=schema)
 
 
 def last_complete_week(invoices: DataFrame) -> DataFrame:

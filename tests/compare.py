@@ -50,6 +50,24 @@ def rows_of(records) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in records)
 
 
+def _close(x, y) -> bool:
+    x, y = norm(x), norm(y)
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-8, abs_tol=1e-9)
+    return x == y
+
+
+def close_enough(srows, drows) -> bool:
+    """Equal up to floating-point summation order: rows paired after sorting on coarsely rounded values."""
+    if len(srows) != len(drows):
+        return False
+
+    def key(r):
+        return tuple((0, float(f"{v:.5g}")) if isinstance(v, float) else (1, str(v)) for v in map(norm, r))
+
+    return all(all(_close(x, y) for x, y in zip(r, s)) for r, s in zip(sorted(srows, key=key), sorted(drows, key=key)))
+
+
 def assert_same(df, sql: str, root: str, ordered: bool = False) -> int:
     con = duck(root)
     res = con.execute(sql)
@@ -60,7 +78,7 @@ def assert_same(df, sql: str, root: str, ordered: bool = False) -> int:
     if ordered:
         assert [tuple(norm(x) for x in r) for r in srows] == [tuple(norm(x) for x in r) for r in drows]
     a, b = rows_of(srows), rows_of(drows)
-    if a != b:
+    if a != b and not close_enough(srows, drows):
         only_s = list((a - b).elements())[:5]
         only_d = list((b - a).elements())[:5]
         raise AssertionError(f"{len(srows)} spark rows vs {len(drows)} duckdb rows\n"

@@ -78,6 +78,7 @@ SAME_AS = {
     "invoice_fact_refresh": "invoice_fact",
     "stream_live_invoices": "live_invoices",
     "stream_invoice_upsert": "invoice_lines_latest",
+    "invoice_lines_rebuild": "invoice_lines_latest",
     "stream_daily_item_sales": "daily_item_sales",
 }
 

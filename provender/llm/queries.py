@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provender.llm.decontaminate import find_leaks
 from provender.llm.encode import encode_documents
+from provender.llm.interpolated_lm import score_documents
 from provender.llm.language_id import detect_languages, fit
 from provender.llm.ngram_join import similar_documents
 from provender.llm.quality import quality_verdicts
 from provender.llm.sharding import shard_documents
 from provender.llm.token_counts import count_tokens
 from provender.llm.url_filter import Rule, judge_pages
+from provender.llm.warc import read_archives, write_archives
+from provender.sources.storage import shared_dir
 
 N_SHARDS = 16
 URL_RULES = [
@@ -50,6 +54,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
 
 
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to WARC archives in the shared folder and list the records read back."""
+    folder = f"{shared_dir(spark)}/provender/warc/{uuid.uuid4().hex}"
+    write_archives(table(spark, root, "pages"), folder)
+    return read_archives(spark, folder)
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's class of similar documents and its number of links."""
     return similar_documents(table(spark, root, "documents"))
@@ -76,6 +87,11 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     return count_tokens(table(spark, root, "documents"), vocabulary_file())
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's score under a model learned from four of five folds."""
+    return score_documents(table(spark, root, "documents"), fold("doc_id", 5) == 1)
+
+
 def languages(spark: SparkSession, root: str) -> DataFrame:
     """Every document's predicted language, learned from three of four folds."""
     docs = table(spark, root, "documents")

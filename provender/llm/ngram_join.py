@@ -162,7 +162,7 @@ def _classes(docs: DataFrame, n: int, threshold: float, recall: float) -> tuple[
     docs = docs.withColumn("content", F.xxhash64("text"))
     rows = _signatures(docs, n, *banding(threshold, recall)).checkpoint()
     classes = rows.groupBy("node").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "content")).alias("first"), F.max("grams").alias("grams"), F.max("bands").alias("bands"))
+        F.count("*").alias("copies"), F.min(F.struct("key", "content")).alias("first"), F.min("key").alias("least"), F.max("grams").alias("grams"), F.max("bands").alias("bands"))
     banded = classes.select("node", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     candidates = connected_components(banded.join(hubs, "band").select("node", "hub")).withColumnRenamed("root", "component")
@@ -181,9 +181,9 @@ def _classes(docs: DataFrame, n: int, threshold: float, recall: float) -> tuple[
 
     groups = connected_components(found.select("node", "near"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    joined = classes.select("node", "copies", "first").join(groups, "node", "left").join(links, "node", "left")
+    joined = classes.select("node", "copies", "first", "least").join(groups, "node", "left").join(links, "node", "left")
     return rows, joined.select(
-        "node", "first", F.coalesce("root", "node").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        "node", "first", "least", F.coalesce("root", "node").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", n: int = N_WORDS, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
@@ -197,7 +197,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", n: int = N_WORDS, th
     """
     rows, classes = _classes(docs.select(F.col(key).alias("key"), "text"), n, threshold, recall)
     classes = classes.checkpoint()
-    named = classes.groupBy("root").agg(F.min("first.key").alias("class_id"))
+    named = classes.groupBy("root").agg(F.min("least").alias("class_id"))
     return rows.select("key", "node").join(classes.join(named, "root").select("node", "class_id", "n_links"), "node").select(
         F.col("key").alias(key), "class_id", "n_links")
 

@@ -216,4 +216,4 @@ def read_archives(spark: SparkSession, folder: str, key: str = "page_id", payloa
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     kinds = f"`{key}` long, {RECORDS}, refers_to long" + (", url string, payload binary" if payloads else "")
-    return manifest.repartition("name").mapInArrow(run, kinds)
+    return manifest.repartition(max(1, manifest.count()), "name").mapInArrow(run, kinds)  # a stated number, as the list is small but the files aren't

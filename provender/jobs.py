@@ -36,9 +36,10 @@ def _fact_store(spark: SparkSession, root: str) -> str:
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
-    """The enriched invoice fact: the stored one when it exists, else built in the plan."""
+    """The enriched invoice fact: the stored one, brought up to date, when it exists, else built in the plan."""
     location = _fact_store(spark, root)
     if store.stored_fact_exists(spark, location):
+        store.refresh_invoice_fact(spark, _tables(spark, root), location)
         return store.scan_invoice_fact(spark, location)
     return invoice_fact_columns(build_invoice_fact(_tables(spark, root)))
 
@@ -92,8 +93,7 @@ def invoice_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
 def stored_invoices_since(spark: SparkSession, root: str) -> DataFrame:
     """The stored fact from the default cutoff on; stores it first when there is none."""
     location = _fact_store(spark, root)
-    if not store.stored_fact_exists(spark, location):
-        store.materialize_invoice_fact(spark, _tables(spark, root), location)
+    store.refresh_invoice_fact(spark, _tables(spark, root), location)
     return store.scan_invoice_fact(spark, location, since=DEFAULT.cutoff)
 
 

@@ -59,9 +59,6 @@ FILES = {
 OVER_FACT = {
     "latest_cogs": "operators/latest_cogs.sql",
     "latest_sell_price": "operators/latest_sell_price.sql",
-    "item_universe": "operators/item_universe.sql",
-    "item_universe_ordered": "operators/item_universe_ordered.sql",
-    "item_master": "plans/item_master.sql",
     "dc_category_monthly_sales": "operators/dc_category_monthly_sales.sql",
     "contract_price_variance": "operators/contract_price_variance.sql",
     "contract_price_coverage": "operators/contract_price_coverage.sql",

@@ -29,11 +29,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from provender.config import DEFAULT, Settings
 from provender.functions.columns import month_start
 from provender.plans.invoice_fact import build_invoice_fact, invoice_fact_columns
-from provender.sources.tables import Tables, is_directory, path_exists
+from provender.sources.tables import Tables, file_listing, is_directory, path_exists
 
 MASK = 0xFFFFFFFF
 DIMENSIONS = ["dc_customer_mapping", "dc_item_mapping", "restaurant_details", "product_details",
               "trading_partner_details"]
+INPUTS = [*DIMENSIONS, "dc_invoice_transaction", "dc_invoice_delete", "contract_pricing_ew"]
+PRIME = 2**61 - 1
 
 
 def _row_hash(df: DataFrame):
@@ -41,10 +43,15 @@ def _row_hash(df: DataFrame):
     return (F.xxhash64(*cols).bitwiseAND(F.lit(MASK)), F.hash(*cols).cast("long").bitwiseAND(F.lit(MASK)))
 
 
+def _hash_sum(h):
+    """Order-free sum of hashes that fits a long however many rows there are."""
+    return F.pmod(F.sum(h.cast("decimal(20,0)")), F.lit(PRIME).cast("decimal(20,0)")).cast("long")
+
+
 def _fingerprint_aggs(df: DataFrame, prefix: str) -> list:
     h1, h2 = _row_hash(df)
-    return [F.count(F.lit(1)).alias(f"{prefix}_rows"), F.sum(h1).alias(f"{prefix}_h1"),
-            F.sum(h2).alias(f"{prefix}_h2")]
+    return [F.count(F.lit(1)).alias(f"{prefix}_rows"), _hash_sum(h1).alias(f"{prefix}_h1"),
+            _hash_sum(h2).alias(f"{prefix}_h2")]
 
 
 def month_fingerprints(t: Tables) -> DataFrame:
@@ -57,10 +64,13 @@ def month_fingerprints(t: Tables) -> DataFrame:
            .join(ids, "asinvoiceid", "left_semi").distinct())
     tombs = hit.groupBy("invoice_month").agg(
         F.count(F.lit(1)).alias("tomb_rows"),
-        F.sum(F.xxhash64("asinvoiceid").bitwiseAND(F.lit(MASK))).alias("tomb_h1"))
+        _hash_sum(F.xxhash64("asinvoiceid").bitwiseAND(F.lit(MASK))).alias("tomb_h1"))
     p = t.prices
     prices = p.groupBy(month_start(F.col("start_date")).alias("invoice_month")).agg(*_fingerprint_aggs(p, "price"))
-    fp = lines.join(tombs, "invoice_month", "left").join(prices, "invoice_month", "left")
+    fp = lines
+    for other in (tombs, prices):
+        other = other.withColumnRenamed("invoice_month", "month")
+        fp = fp.join(other, F.col("invoice_month").eqNullSafe(F.col("month")), "left").drop("month")
     return fp.na.fill(0)
 
 
@@ -79,6 +89,21 @@ class Manifest:
     dims: str
     months: dict  # invoice_month -> (data generation or None, fingerprint tuple)
     fact_schema: str = ""
+    files: str = ""  # digest of the input files that the fact was last compared with
+
+
+@dataclass
+class Inputs:
+    """What the fact is built from, as seen before a build: file listing, dimensions and months."""
+
+    files: str
+    dims: str
+    months: list[dict]
+
+    @classmethod
+    def of(cls, t: Tables) -> Inputs:
+        files = file_listing(t.spark, t.root, INPUTS)
+        return cls(files, dimension_fingerprint(t), [r.asDict() for r in month_fingerprints(t).collect()])
 
 
 def _new_generation() -> str:
@@ -93,13 +118,13 @@ def read_manifest(spark: SparkSession, store: str) -> Manifest | None:
     latest = gens[-1]
     rows = spark.read.parquet(f"{root}/gen={latest}").collect()
     months = {}
-    dims, schema = "", ""
+    dims, schema, files = "", "", ""
     for r in rows:
         d = r.asDict()
-        dims, schema = d["dims"], d["fact_schema"]
+        dims, schema, files = d["dims"], d["fact_schema"], d.get("files") or ""
         if d["data_gen"] is not None or any(k.startswith(FP_PREFIXES) for k in d):
             months[d["invoice_month"]] = (d["data_gen"], _fp_tuple(d))
-    return Manifest(latest, dims, months, schema)
+    return Manifest(latest, dims, months, schema, files)
 
 
 FP_PREFIXES = ("lines_", "tomb_", "price_")
@@ -112,6 +137,7 @@ def _fp_tuple(d: dict) -> tuple:
 def _write_months(spark: SparkSession, fact: DataFrame, store: str, gen: str) -> set:
     """Writes the fact's months under a new generation; returns the months that got rows."""
     target = f"{store}/data/gen={gen}"
+    fact = fact.hint("rebalance", "invoice_month")  # few files per month, and large months split
     fact.write.mode("errorifexists").partitionBy("invoice_month").parquet(target)
     return {m for m in _listed_months(spark, target)}
 
@@ -132,17 +158,20 @@ def _listed_months(spark: SparkSession, target: str):
         yield None if value == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(value)
 
 
-def _write_manifest(spark: SparkSession, store: str, gen: str, dims: str, fp_rows: list[dict],
+def _write_manifest(spark: SparkSession, store: str, gen: str, inputs: Inputs,
                     data_gen: dict, fact_schema: str) -> None:
+    dims, fp_rows = inputs.dims, inputs.months
     rows = []
     for d in fp_rows:
         r = dict(d)
         r["data_gen"] = data_gen.get(d["invoice_month"])
         r["dims"] = dims
         r["fact_schema"] = fact_schema
+        r["files"] = inputs.files
         rows.append(r)
     if not rows:
-        rows = [{"invoice_month": None, "data_gen": None, "dims": dims, "fact_schema": fact_schema}]
+        rows = [{"invoice_month": None, "data_gen": None, "dims": dims, "fact_schema": fact_schema,
+                 "files": inputs.files}]
     df = spark.createDataFrame(rows, schema=_manifest_schema(rows[0]))
     df.coalesce(1).write.mode("errorifexists").parquet(f"{store}/manifest/gen={gen}")
 
@@ -150,7 +179,8 @@ def _write_manifest(spark: SparkSession, store: str, gen: str, dims: str, fp_row
 def _manifest_schema(sample: dict):
     from pyspark.sql import types as T
     fields = [T.StructField("invoice_month", T.DateType()), T.StructField("data_gen", T.StringType()),
-              T.StructField("dims", T.StringType()), T.StructField("fact_schema", T.StringType())]
+              T.StructField("dims", T.StringType()), T.StructField("fact_schema", T.StringType()),
+              T.StructField("files", T.StringType())]
     for k in sorted(sample):
         if k.startswith(FP_PREFIXES):
             fields.append(T.StructField(k, T.LongType()))
@@ -169,38 +199,37 @@ def _month_filter(months: list):
 
 
 def materialize_invoice_fact(spark: SparkSession, t: Tables, store: str, settings: Settings = DEFAULT,
-                             months: list | None = None, base: Manifest | None = None) -> Manifest:
+                             months: list | None = None, base: Manifest | None = None,
+                             inputs: Inputs | None = None) -> Manifest:
     """Build the fact (all months, or only ``months``) into a new generation and publish it."""
-    fp_rows = [r.asDict() for r in month_fingerprints(t).collect()]
-    dims = dimension_fingerprint(t)
+    inputs = inputs or Inputs.of(t)
     gen = _new_generation()
     fact = build_invoice_fact(t, settings)
     if months is not None:
         fact = fact.where(_month_filter(months))
     written = _write_months(spark, fact, store, gen) if months is None or months else set()
     data_gen = {}
-    for d in fp_rows:
+    for d in inputs.months:
         m = d["invoice_month"]
         if months is None or m in months:
             data_gen[m] = gen if m in written else None
         elif base is not None and m in base.months:
             data_gen[m] = base.months[m][0]
-    _write_manifest(spark, store, gen, dims, fp_rows, data_gen, invoice_fact_columns(fact).schema.json())
+    _write_manifest(spark, store, gen, inputs, data_gen, invoice_fact_columns(fact).schema.json())
     return read_manifest(spark, store)
 
 
 def refresh_invoice_fact(spark: SparkSession, t: Tables, store: str, settings: Settings = DEFAULT) -> Manifest:
     """Bring the stored fact up to date, recomputing only months whose inputs changed."""
     old = read_manifest(spark, store)
-    if old is None or old.dims != dimension_fingerprint(t):
-        return materialize_invoice_fact(spark, t, store, settings)
-    fp_rows = [r.asDict() for r in month_fingerprints(t).collect()]
-    changed = [d["invoice_month"] for d in fp_rows
-               if d["invoice_month"] not in old.months or old.months[d["invoice_month"]][1] != _fp_tuple(d)]
-    gone = set(old.months) - {d["invoice_month"] for d in fp_rows}
-    if not changed and not gone:
+    if old is not None and old.files == file_listing(spark, t.root, INPUTS):
         return old
-    return materialize_invoice_fact(spark, t, store, settings, months=changed, base=old)
+    inputs = Inputs.of(t)
+    if old is None or old.dims != inputs.dims:
+        return materialize_invoice_fact(spark, t, store, settings, inputs=inputs)
+    changed = [d["invoice_month"] for d in inputs.months
+               if d["invoice_month"] not in old.months or old.months[d["invoice_month"]][1] != _fp_tuple(d)]
+    return materialize_invoice_fact(spark, t, store, settings, months=changed, base=old, inputs=inputs)
 
 
 def scan_invoice_fact(spark: SparkSession, store: str, since=None) -> DataFrame:

@@ -7,6 +7,7 @@ schema, so scans prune columns and push filters into Parquet.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,20 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
+def file_listing(spark: SparkSession, root: str, names: list[str]) -> str:
+    """A digest of path, size and time of every file of the named feeds; it changes when any of them does."""
+    found = []
+    for name in names:
+        path, fs = _fs_path(spark, table_path(spark, root, name))
+        if not fs.exists(path):
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{name} {f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one feed with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, root, name))
@@ -52,7 +67,8 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     path = table_path(spark, root, name)
     if not is_directory(spark, path):
         path = path[:-1] + "[" + path[-1] + "]"
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # Spark skips files much older than the newest one by default; a backfill keeps its old times.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

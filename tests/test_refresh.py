@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import os
+import time
+from pathlib import Path
+
+from pyspark.sql import functions as F
+
 from provender import jobs
 from provender.plans.invoice_fact import build_invoice_fact, invoice_fact_columns
 from provender.sources import store
@@ -43,3 +49,36 @@ def test_item_master_reads_the_stored_fact(spark):
     files = jobs.item_master(spark, root).inputFiles()
     assert any(f"{location}/data/gen=" in f for f in files)
     assert not any("dc_invoice_transaction" in f for f in files)
+
+
+def test_reports_over_the_stored_fact_see_lines_that_arrived_later(spark):
+    src = data_root("sf0.001")
+    root = copy_as_folders(src, {"dc_invoice_transaction": 2}, keep={"dc_invoice_transaction": 1})
+    jobs.invoice_fact(spark, root).count()
+    add_parts(src, root, "dc_invoice_transaction", 2, [1])
+    total = jobs.dc_category_monthly_sales(spark, root)
+    fresh = copy_as_folders(src)
+    assert rows_of(total.collect()) == rows_of(jobs.dc_category_monthly_sales(spark, fresh).collect())
+
+
+def test_refresh_drops_undated_lines_that_were_tombstoned(spark):
+    root = copy_as_folders(data_root("sf0.001"), {"dc_invoice_delete": 2})
+    undated = jobs.invoice_fact(spark, root).where("invoice_date IS NULL")
+    ids = [r[0] for r in jobs.live_invoices(spark, root).where("invoice_date IS NULL").select("asinvoiceid").distinct().collect()]
+    assert ids and undated.count()
+    tombstones = Tables(spark, root).invoice_deletes
+    (spark.createDataFrame([(i,) for i in ids], "asinvoiceid long").withColumn("deleted_at", F.lit("2024-12-31").cast(tombstones.schema["deleted_at"].dataType))
+     .coalesce(1).write.mode("append").parquet(f"{root}/dc_invoice_delete"))
+    assert jobs.invoice_fact_refresh(spark, root).where("invoice_date IS NULL").count() == 0
+
+
+def test_backfilled_files_with_old_times_are_merged(spark):
+    src = data_root("sf0.001")
+    root = copy_as_folders(src, {"dc_invoice_transaction": 2}, keep={"dc_invoice_transaction": 1})
+    jobs.invoice_lines_latest(spark, root).count()
+    folder = Path(root, "dc_invoice_transaction")
+    before = set(folder.iterdir())
+    add_parts(src, root, "dc_invoice_transaction", 2, [1])
+    for f in set(folder.iterdir()) - before:
+        os.utime(f, (time.time() - 30 * 86400,) * 2)
+    assert rows_of(jobs.invoice_lines_latest(spark, root).collect()) == rows_of(jobs.invoice_lines_rebuild(spark, root).collect())

@@ -211,6 +211,9 @@ def fit(labelled: DataFrame, texts_per_language: int = 400, max_words: int = 40_
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
     words = labelled.where(chance < share[F.col("lang")]).select("lang", F.posexplode(F.split("text", r"\s+")).alias("place", "word"))
     words = words.where("word != ''").select("lang", F.substring("word", 1, PIECE).alias("word"), F.xxhash64("word", "place", "lang").alias("draw"))
+    # Thin the words out first, as every task sends its share of the limit to this process.
+    share = min(1.0, 1.2 * max_words / max(1, words.count()))
+    words = words.where(F.pmod(F.xxhash64("draw"), F.lit(1_000_003)) / 1_000_003 < share)
     rows = words.orderBy("draw", "word", "lang").limit(max_words).collect()
     return train([r.word.encode()[:PIECE] for r in rows], [r.lang for r in rows])
 

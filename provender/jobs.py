@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from provender.config import DEFAULT
 from provender.functions.columns import as_double
-from provender.operators import approx, demand, feeds, inventory, items, pricing, quality, sales
+from provender.operators import (approx, demand, feeds, inventory, items, pricing, quality, replenishment, sales,
+                                 suggestions)
 from provender.operators.temporal import (calendar_dates, carry_forward, date_spine as spine,
                                          reporting_calendar as calendar_of)
 from provender.plans import inventory_daily as daily
@@ -20,7 +21,7 @@ from provender.plans.invoice_fact import build_invoice_fact, invoice_fact_column
 from provender.plans.item_master import item_master as build_item_master
 from provender.sources import store
 from provender.sources.storage import job_dir
-from provender.sources.tables import Tables
+from provender.sources.tables import Tables, path_exists, table_path
 from provender.streaming import jobs as streams
 
 LIVE_INVOICE_COLUMNS = ["asinvoiceid", "ascustomerid", "asdcitemid", "invoice_date", "delivered_quantity",
@@ -241,9 +242,7 @@ def inventory_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def inventory_daily_po(spark: SparkSession, root: str) -> DataFrame:
     """The purchase-order variant; reads ``dc_inv_po`` when present, else the daily snapshot feed."""
-    from provender.sources.tables import path_exists, table_path
-    name = "dc_inv_po" if path_exists(spark, table_path(spark, root, "dc_inv_po")) else "dc_inventory"
-    return daily.inventory_daily_po(_tables(spark, root, snapshots=name))
+    return daily.inventory_daily_po(_order_feed(spark, root))
 
 
 def daily_stock_value(spark: SparkSession, root: str) -> DataFrame:
@@ -327,9 +326,8 @@ def late_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- sketches, samples, outliers -----------------------------------------------------------------------
 
-def _live(t: Tables, invoices: DataFrame | None = None) -> DataFrame:
-    return feeds.live_invoices(invoices if invoices is not None else t.invoices, t.customer_mapping,
-                               t.item_mapping, t.invoice_deletes)
+def _live(t: Tables) -> DataFrame:
+    return feeds.live_invoices(t.invoices, t.customer_mapping, t.item_mapping, t.invoice_deletes)
 
 
 def approx_stores_per_item(spark: SparkSession, root: str) -> DataFrame:
@@ -346,13 +344,7 @@ def heavy_items_per_dc(spark: SparkSession, root: str) -> DataFrame:
 
 def invoice_sample_by_dc(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """About ``fraction`` of each DC's live invoice lines, the same rows for the same seed."""
-    t = _tables(spark, root)
-    drawn = approx.scan_random(t.invoices, seed)
-    live = _live(t, drawn).withColumn("_u", approx.mix_random("_u", "store_key", "product_key", "dc_key"))
-    order = ("asinvoiceid", "restaurant_number", "product_number", "loaded_at")
-    return approx.sample_by_group(live, "dc_number", fraction, seed, tiebreak=order).select(
-        "asinvoiceid", "ascustomerid", "asdcitemid", "invoice_date", "delivered_quantity", "delivered_cost",
-        "restaurant_number", "product_number", "dc_number")
+    return approx.sample_by_group(live_invoices(spark, root), "dc_number", fraction, seed)
 
 
 def invoice_price_outliers(spark: SparkSession, root: str) -> DataFrame:
@@ -377,16 +369,54 @@ def weekly_demand_smoothing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return demand.forecast_weekly_demand(weekly_demand_series(spark, root, until_last_complete_week=True))
+    """The next four weeks of each DC item with at least 26 weeks of history."""
+    return demand.forecast_weekly_demand(*forecast_inputs(spark, root))
 
 
-def stockout_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    """Fits the stock-out model on the live snapshots and scores each item's latest snapshot."""
+def forecast_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Weekly series, up to the last complete week, of the items with enough history, and the weeks' seasonal factors."""
     t = _tables(spark, root)
-    examples = demand.stockout_examples(feeds.live_snapshots(t.snapshots, t.item_mapping, t.snapshot_deletes))
+    lasting = demand.items_with_history(sales.item_sales(t.invoices, t.invoice_deletes, by="week"))
+    series = weekly_demand_series(spark, root, until_last_complete_week=True)
+    return series.join(lasting, "asdcitemid", "left_semi"), demand.weekly_factors(t.seasonal)
+
+
+def _order_feed(spark: SparkSession, root: str) -> Tables:
+    """The tables with the purchase-order snapshot feed, or the daily one where that is missing."""
+    name = "dc_inv_po" if path_exists(spark, table_path(spark, root, "dc_inv_po")) else "dc_inventory"
+    return _tables(spark, root, snapshots=name)
+
+
+def _item_days(spark: SparkSession, root: str) -> DataFrame:
+    t = _order_feed(spark, root)
+    return replenishment.item_days(t.snapshots, t.snapshot_deletes)
+
+
+def stockout_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each DC item runs out of stock within two weeks, learned from all items' past."""
+    examples = demand.stockout_examples(_item_days(spark, root))
     return demand.stockout_risk(examples, demand.fit_stockout_model(examples))
 
 
+def stockout_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return replenishment.stockout_episodes(_item_days(spark, root))
+
+
+def purchase_order_slippage(spark: SparkSession, root: str) -> DataFrame:
+    t = _order_feed(spark, root)
+    return replenishment.purchase_order_slippage(t.snapshots, t.snapshot_deletes)
+
+
+def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
+    t = _order_feed(spark, root)
+    return replenishment.replenishment_plan(t.snapshots, t.snapshot_deletes, t.item_mapping)
+
+
+def crosswalk_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return suggestions.crosswalk_suggestions(t.invoices, t.item_mapping, t.products)
+
+
 # ---- streaming -----------------------------------------------------------------------------------------
 
 def stream_live_invoices(spark: SparkSession, root: str) -> DataFrame:

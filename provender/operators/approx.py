@@ -39,84 +39,73 @@ def heavy_items_per_dc(live: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
 
 
-def sample_by_group(df: DataFrame, group: str, fraction: float, seed: int, key: str = "_u",
-                    exact_below: int = 250_000, tiebreak: tuple[str, ...] = ()) -> DataFrame:
-    """Uniform sample without replacement of about ``fraction`` of each group's rows.
-
-    ``df`` must carry a uniform random column ``key`` fixed at scan time, so a
-    rerun (or a recomputed partition) draws the same sample. Groups with fewer
-    than ``exact_below`` rows get exactly ``round(fraction * n)`` rows (at least
-    one), chosen by rank of the key within the group (``tiebreak`` columns
-    settle equal keys, so a recomputed partition picks the same rows); larger groups keep rows
-    whose key is below ``fraction``, whose size is within a few tenths of a
-    percent of the target and needs no per-group sort.
-    """
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    sized = df.join(sizes, group)
-    k = F.greatest(F.lit(1), F.round(F.col("_n") * fraction)).cast("long")
-    small = sized.where(F.col("_n") < exact_below)
-    ranked = small.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(key, *tiebreak)))
-    picked_small = ranked.where(F.col("_r") <= k).drop("_r")
-    picked_large = sized.where((F.col("_n") >= exact_below) & (F.col(key) < F.lit(fraction)))
-    return picked_small.unionByName(picked_large).drop("_n", key)
-
-
-def scan_random(df: DataFrame, seed: int, name: str = "_u") -> DataFrame:
-    """Adds a uniform [0, 1) column computed right after the scan, before any shuffle."""
-    return df.withColumn(name, F.rand(seed))
+COPIES_AT_ONCE = 10_000
 
 
-def mix_random(u: str, *cols: str):
-    """Re-randomises a scan-time uniform with extra columns (to split fan-out copies)."""
-    h = F.xxhash64(F.col(u), *[F.col(c) for c in cols])
-    return (F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52))
+def _numbered_copies(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` with ``_copy``, a number that tells equal rows apart."""
+    cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # In blocks, so that a row repeated very often never becomes one huge array.
+    blocks = counted.select(*cols, "_copies", F.explode(
+        F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPIES_AT_ONCE))).alias("_from"))
+    until = F.least(F.col("_from") + COPIES_AT_ONCE, F.col("_copies")) - 1
+    return blocks.select(*cols, F.explode(F.sequence(F.col("_from"), until)).alias("_copy"))
 
 
-def exact_median(df: DataFrame, key: str, value: str, accuracy: int = 10000) -> DataFrame:
-    """Exact median of ``value`` per ``key`` (mean of the two middle values when the count is even).
+def sample_by_group(df: DataFrame, group: str, fraction: float, seed: int) -> DataFrame:
+    """Uniform sample without replacement of ``round(fraction * n)`` rows, at least one, of each group.
 
-    Approximate quantiles (a partial aggregate) bracket the middle ranks of
-    each group; only the rows inside the bracket are ranked, so even a group
-    holding a third of all rows sorts a few parts in ten thousand of them in one
-    task. A group whose bracket misses the middle ranks is ranked in full.
+    Each row draws a number from the seed, its own content and its copy number,
+    so the sample depends on nothing else: not on files, partitions or order.
+    The numbers fall into 65,536 equal slices. Rows are counted per group and
+    slice, the lowest slices are taken up to the target size, and only the
+    taken rows are ranked, each slice by itself. ``group`` must not be NULL.
     """
-    margin = 3.0 / accuracy
-    v = F.col(value)
-    q = F.percentile_approx(v, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy)
-    bounds = df.groupBy(key).agg(q.alias("_q"), F.count(F.lit(1)).alias("_n")).select(
-        key, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"),
-        F.floor((F.col("_n") - 1) / 2).alias("_r1"), F.ceil((F.col("_n") - 1) / 2).alias("_r2"))
-    stats = df.join(bounds, key).groupBy(key).agg(
-        F.sum((v < F.col("_lo")).cast("long")).alias("_below"),
-        F.sum(((v >= F.col("_lo")) & (v <= F.col("_hi"))).cast("long")).alias("_inside"))
-    checked = bounds.join(stats, key).withColumn(
-        "_ok", (F.col("_below") <= F.col("_r1")) & (F.col("_below") + F.col("_inside") > F.col("_r2")))
-    bracket = checked.select(
-        key, "_r1", "_r2",
-        F.when(F.col("_ok"), F.col("_lo")).otherwise(F.lit(float("-inf"))).alias("_lo"),
-        F.when(F.col("_ok"), F.col("_hi")).otherwise(F.lit(float("inf"))).alias("_hi"),
-        F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)).alias("_below"))
-    inside = df.join(bracket, key).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
-    ranked = inside.withColumn(
-        "_pos", F.col("_below") + F.row_number().over(Window.partitionBy(key).orderBy(value)) - 1)
-    return (ranked.where((F.col("_pos") == F.col("_r1")) | (F.col("_pos") == F.col("_r2")))
-            .groupBy(key, "_pos").agg(F.first(value).alias("_v"))
-            .groupBy(key).agg(F.avg("_v").alias("median")))
+    cols = df.columns
+    drawn = _numbered_copies(df).withColumn("_h", F.xxhash64(F.lit(seed), *cols, "_copy"))
+    drawn = drawn.withColumn("_slice", F.shiftrightunsigned("_h", 48))
+    counts = drawn.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_rows"))
+    whole = Window.partitionBy(group)
+    upto = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    target = F.greatest(F.lit(1), F.round(F.sum("_rows").over(whole) * fraction))
+    wanted = counts.select(group, "_slice", (target - F.sum("_rows").over(upto) + F.col("_rows")).alias("_take"))
+    rank = F.row_number().over(Window.partitionBy(group, "_slice").orderBy("_h", *cols, "_copy"))
+    return (drawn.join(wanted.where(F.col("_take") > 0), [group, "_slice"])
+            .withColumn("_rank", rank).where(F.col("_rank") <= F.col("_take")).select(*cols))
+
+
+def counted_median(counts: DataFrame, key: str, value: str, count: str) -> DataFrame:
+    """Exact median per ``key`` (mean of the two middle values for an even number) of counted values.
+
+    ``counts`` has one row per key and distinct value, with how often it occurs,
+    so the work per key grows with its distinct values, not with its rows.
+    """
+    w = Window.partitionBy(key)
+    upto = w.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select(key, value, F.sum(count).over(upto).alias("_upto"), F.sum(count).over(w).alias("_n"))
+    lower = F.min(F.when(2 * F.col("_upto") >= F.col("_n"), F.col(value)))
+    upper = F.min(F.when(2 * F.col("_upto") > F.col("_n"), F.col(value)))
+    return ranked.groupBy(key).agg(((lower + upper) / 2).alias("median"))
 
 
 def price_outliers(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Lines whose robust z-score of unit price within their DC item exceeds ``threshold``.
 
-    Median ``m`` and MAD are exact (mean of the two middle values for an even
-    count); ``z = (price - m) / (1.4826 * MAD)``, NULL when MAD is 0.
+    Median ``m`` and MAD (the median of ``|price - m|``) are exact;
+    ``z = (price - m) / (1.4826 * MAD)``, NULL when MAD is 0. Lines are counted
+    per item and price; both medians and the far prices come from those counts,
+    and only the far prices are joined back to the lines.
     """
-    p = lines.where(F.col("unit_price").isNotNull()).withColumn("_p", F.col("unit_price").cast("double"))
-    med = exact_median(p, "asdcitemid", "_p").withColumnRenamed("median", "median_price")
-    with_med = p.join(med, "asdcitemid").withColumn("_dev", F.abs(F.col("_p") - F.col("median_price")))
-    mad = exact_median(with_med, "asdcitemid", "_dev").withColumnRenamed("median", "_mad")
-    z = F.when(F.col("_mad") != 0, (F.col("_p") - F.col("median_price")) / (F.lit(1.4826) * F.col("_mad")))
-    return (
-        with_med.join(mad, "asdcitemid")
-        .select("asinvoiceid", "asdcitemid", F.col("_p").alias("unit_price"), "median_price", z.alias("z"))
+    item = "asdcitemid"
+    priced = lines.where(F.col("unit_price").isNotNull()).select("asinvoiceid", item, "unit_price")
+    prices = priced.groupBy(item, "unit_price").agg(F.count(F.lit(1)).alias("_n")) \
+        .withColumn("_p", F.col("unit_price").cast("double"))
+    median = counted_median(prices, item, "_p", "_n").withColumnRenamed("median", "median_price")
+    apart = prices.join(median, item).withColumn("_dev", F.abs(F.col("_p") - F.col("median_price")))
+    mad = counted_median(apart.groupBy(item, "_dev").agg(F.sum("_n").alias("_n")), item, "_dev", "_n")
+    z = F.when(F.col("median") != 0, (F.col("_p") - F.col("median_price")) / (F.lit(1.4826) * F.col("median")))
+    far = apart.join(mad, item).select(item, "unit_price", "_p", "median_price", z.alias("z")) \
         .where(F.abs(F.col("z")) > threshold)
-    )
+    return priced.join(far, [item, "unit_price"]).select(
+        "asinvoiceid", item, F.col("_p").alias("unit_price"), "median_price", "z")

@@ -55,9 +55,10 @@ def live_snapshots(snapshots: DataFrame, item_mapping: DataFrame, snapshot_delet
     )
 
 
-def tombstone_weights(invoice_deletes: DataFrame) -> DataFrame:
-    """Number of tombstone rows per invoice line id (``tombstones``)."""
-    return invoice_deletes.groupBy("asinvoiceid").agg(F.count(F.lit(1)).alias("tombstones"))
+def repeated_tombstones(invoice_deletes: DataFrame) -> DataFrame:
+    """Number of tombstone rows (``tombstones``) of each invoice line id that has several."""
+    counts = invoice_deletes.groupBy("asinvoiceid").agg(F.count(F.lit(1)).alias("tombstones"))
+    return counts.where(F.col("tombstones") > 1)
 
 
 def with_tombstone_multiplicity(invoices: DataFrame, invoice_deletes: DataFrame) -> DataFrame:
@@ -65,10 +66,10 @@ def with_tombstone_multiplicity(invoices: DataFrame, invoice_deletes: DataFrame)
 
     The weekly and week-to-date invoice fallbacks of the daily position count
     tombstoned lines, once per tombstone row; the weight expresses that fan-out
-    without materialising it.
+    without materialising it. Only ids tombstoned more than once are joined.
     """
     return (
-        invoices.join(tombstone_weights(invoice_deletes), "asinvoiceid", "left")
+        invoices.join(repeated_tombstones(invoice_deletes), "asinvoiceid", "left")
         .withColumn("weight", F.coalesce(F.col("tombstones"), F.lit(1)))
         .drop("tombstones")
     )

@@ -114,12 +114,10 @@ def price_change_history(monthly: DataFrame) -> DataFrame:
     ).withColumn("change", F.col("price") - F.col("prev_price"))
 
 
-def _latest_day(df: DataFrame, keys: list[str], date_col: str, cutoff) -> DataFrame:
-    """Greatest ``date_col`` on or after ``cutoff`` per group with non-NULL keys."""
-    cond = F.col(date_col) >= F.lit(cutoff)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return df.where(cond).groupBy(*keys).agg(F.max(date_col).alias(date_col))
+def _on_latest_day(per_day: DataFrame, keys: list[str], date_col: str) -> DataFrame:
+    """The rows of each group's greatest date; ``per_day`` is aggregated already, so groups are short."""
+    latest = F.max(date_col).over(Window.partitionBy(*keys))
+    return per_day.withColumn("_latest", latest).where(F.col(date_col) == F.col("_latest")).drop("_latest")
 
 
 def latest_fob(category_prices: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -127,11 +125,10 @@ def latest_fob(category_prices: DataFrame, settings: Settings = DEFAULT) -> Data
 
     The latest date is found first; sellers that are NULL or look like
     redistributors are dropped afterwards, so a day priced only by them gives
-    no row. Rows are pre-aggregated per day before meeting the latest dates.
+    no row. Rows are aggregated per day first, and the latest day is picked from those.
     """
     keys = ["buyer_number", "category_l4"]
-    cp = category_prices.where(F.col("pricing_start_date") >= F.lit(settings.cutoff))
-    latest = _latest_day(cp, keys, "pricing_start_date", settings.cutoff)
+    cp = category_prices.where(F.col("pricing_start_date") >= F.lit(settings.cutoff)).dropna(subset=keys)
     kept = F.col("seller_number").isNotNull() & ~F.col("seller_number").like(settings.redistributor_pattern)
     per_day = cp.groupBy(*keys, "pricing_start_date", "buyer_name").agg(
         F.sum(F.when(kept, F.col("delivered_price"))).alias("_s"),
@@ -139,7 +136,7 @@ def latest_fob(category_prices: DataFrame, settings: Settings = DEFAULT) -> Data
         F.count(F.when(kept, F.lit(1))).alias("_rows"),
     )
     return (
-        per_day.join(latest, [*keys, "pricing_start_date"], "inner")
+        _on_latest_day(per_day, keys, "pricing_start_date")
         .groupBy("buyer_number", "buyer_name", "category_l4")
         .agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"), F.sum("_rows").alias("_rows"))
         .where(F.col("_rows") > 0)
@@ -158,8 +155,7 @@ def latest_invoice_day_prices(fact: DataFrame, settings: Settings = DEFAULT) ->
     quantity, 0 when the quantity sums to 0.
     """
     keys = ["dc_number", "category_l4"]
-    f = fact.where(F.col("invoice_date") >= F.lit(settings.cutoff))
-    latest = _latest_day(f, keys, "invoice_date", settings.cutoff)
+    f = fact.where(F.col("invoice_date") >= F.lit(settings.cutoff)).dropna(subset=keys)
     per_day = (
         f.where(~F.col("dc_number").like(settings.redistributor_pattern))
         .groupBy(*keys, "invoice_date", "dc_name")
@@ -171,7 +167,7 @@ def latest_invoice_day_prices(fact: DataFrame, settings: Settings = DEFAULT) ->
         )
     )
     agg = (
-        per_day.join(latest, [*keys, "invoice_date"], "inner")
+        _on_latest_day(per_day, keys, "invoice_date")
         .groupBy("dc_number", "dc_name", "category_l4")
         .agg(F.sum("_p").alias("_p"), F.sum("_n").alias("_n"),
              F.sum("_cost").alias("_cost"), F.sum("_qty").alias("_qty"))

@@ -59,10 +59,12 @@ def tombstone_audit(invoice_deletes: DataFrame, invoices: DataFrame, snapshot_de
 def duplicate_invoice_lines(invoices: DataFrame) -> DataFrame:
     """Line ids with two or more rows, and how their copies differ.
 
-    Rows are first grouped by their full content (NULL equal to NULL), so the
-    per-id step only sees distinct versions.
+    Lines are counted per id first. Only those of repeated ids are grouped by
+    their full content (NULL equal to NULL), so the last step sees distinct versions.
     """
-    contents = invoices.groupBy(*invoices.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = invoices.groupBy("asinvoiceid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    copies = invoices.join(repeated, "asinvoiceid", "left_semi")
+    contents = copies.groupBy(*invoices.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         contents.groupBy("asinvoiceid").agg(
             F.sum("_copies").alias("row_count"),
@@ -71,7 +73,7 @@ def duplicate_invoice_lines(invoices: DataFrame) -> DataFrame:
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
             (F.countDistinct(F.struct("delivered_quantity")) > 1).alias("quantity_changed"),
-        ).where(F.col("row_count") >= 2)
+        )
     )
 
 

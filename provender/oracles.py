@@ -46,6 +46,9 @@ FILES = {
     "tombstone_audit": "operators/tombstone_audit.sql",
     "duplicate_invoice_lines": "operators/duplicate_invoice_lines.sql",
     "late_invoice_lines": "operators/late_invoice_lines.sql",
+    "purchase_order_slippage": "operators/purchase_order_slippage.sql",
+    "replenishment_plan": "operators/replenishment_plan.sql",
+    "crosswalk_suggestions": "operators/crosswalk_suggestions.sql",
     "invoice_price_outliers": "operators/invoice_price_outliers.sql",
     "weekly_demand_smoothing": "operators/weekly_demand_smoothing.sql",
     "invoice_fact": "plans/invoice_fact.sql",
@@ -101,6 +104,8 @@ def oracle_queries() -> dict[str, str]:
     out.update({n: with_view("invoice_fact", fact, _read(r)) for n, r in OVER_FACT.items()})
     out.update({n: with_view("live_invoices", live, _read(r)) for n, r in OVER_LIVE.items()})
     out.update({n: with_view("inventory_daily", daily, _read(r)) for n, r in OVER_DAILY.items()})
+    out["stockout_episodes"] = with_view(
+        "item_days", _read("operators/item_days.sql"), _read("operators/stockout_episodes.sql"))
     out["stored_invoices_since"] = with_view(
         "invoice_fact", fact, "SELECT * FROM invoice_fact WHERE invoice_date >= DATE '2018-01-01'")
     for name, same in SAME_AS.items():

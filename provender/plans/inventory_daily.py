@@ -167,8 +167,11 @@ def carried_rows(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
     """
     live = live_snapshots(t.snapshots, t.item_mapping, t.snapshot_deletes, settings)
     carried = carry_forward(live, calendar_dates(t.snapshots), settings.lookback_days)
-    return carried_snapshots(carried, live).withColumn(
-        "age_days", F.datediff(F.col("inventory_date"), F.col("last_reported")))
+    return _with_age(carried_snapshots(carried, live))
+
+
+def _with_age(carried: DataFrame) -> DataFrame:
+    return carried.withColumn("age_days", F.datediff(F.col("inventory_date"), F.col("last_reported")))
 
 
 def repaired_sales(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
@@ -219,10 +222,16 @@ def stale_dc_items(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
 
 
 def current_dc_position(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
-    """Carried snapshots of the feed's latest reporting day."""
-    latest = t.snapshots.agg(F.max("inventory_date").alias("inventory_date"))
+    """Carried snapshots of the feed's latest reporting day.
+
+    That day is looked up first, so that the scan reads only the snapshots that can stand for it.
+    """
+    day = t.snapshots.agg(F.max("inventory_date")).first()[0]
+    recent = t.snapshots.where(F.col("inventory_date") >= F.date_sub(F.lit(day).cast("date"), settings.lookback_days))
+    live = live_snapshots(recent, t.item_mapping, t.snapshot_deletes, settings)
+    today = calendar_dates(recent).where(F.col("inventory_date") == F.lit(day).cast("date"))
     return (
-        carried_rows(t, settings).join(F.broadcast(latest), "inventory_date", "left_semi")
+        _with_age(carried_snapshots(carry_forward(live, today, settings.lookback_days), live))
         .select("trading_partner_number", "product_number", "asdcitemid", "asdcinventoryid",
                 "last_reported", "age_days",
                 as_double(zero_fill(F.col("total_on_hand_qty"))).alias("total_on_hand_qty"),

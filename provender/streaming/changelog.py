@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from provender.sources.tables import is_directory
 
 EPOCH, POS, BUCKET = "_epoch", "_pos", "_bucket"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def append(df: DataFrame, path: str, epoch: int, partition_by: list[str] | None = None) -> None:
@@ -57,10 +59,21 @@ def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], che
                   output_mode: str = "update") -> None:
     """Process everything available now, in as many micro-batches as the source yields, then stop.
 
-    Progress lives in ``checkpoint``; a rerun resumes after the last committed batch.
+    Progress lives in ``checkpoint``; a rerun resumes after the last committed batch. State is kept
+    on the executors' disks, as the line ids of the whole history don't fit their memory.
     """
-    q = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    spark = stream.sparkSession
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STATE)
+    try:
+        q = _start(stream, sink, checkpoint, output_mode)
+    finally:
+        spark.conf.set(STATE_STORE, before)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+
+
+def _start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str):
+    return (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

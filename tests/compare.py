@@ -12,7 +12,7 @@ import duckdb
 
 from provender.sources.schemas import SCHEMAS
 
-TABLES = [n for n in SCHEMAS if n != "dc_inv_po"]
+TABLES = list(SCHEMAS)
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -24,7 +24,7 @@ def write_tables(spark, tables: dict[str, list[dict]]) -> str:
     """Writes every input table (the given rows, others empty) under a fresh folder and returns it."""
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name, schema in SCHEMAS.items():
-        if name == "dc_inv_po":
+        if name == "dc_inv_po" and name not in tables:
             continue
         rows = []
         for r in tables.get(name, []):

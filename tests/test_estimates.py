@@ -87,55 +87,76 @@ def test_smoothing_recursion(spark):
     assert all(abs(a - b) < 1e-9 for a, b in zip(got, expected))
 
 
-def test_forecast_beats_repeating_the_last_week(spark):
+def test_forecast_covers_items_with_half_a_year_and_beats_repeating_the_last_week(spark):
     root = data_root("sf0.01")
-    series = jobs.weekly_demand_series(spark, root, until_last_complete_week=True)
-    score = demand.forecast_backtest(series).first()
+    score = demand.forecast_backtest(*jobs.forecast_inputs(spark, root)).first()
     assert score["items"] > 0
     assert score["model_error"] <= score["naive_error"]
-    fc = jobs.weekly_demand_forecast(spark, root)
-    per_item = fc.groupBy("asdcitemid").agg(F.count(F.lit(1)).alias("n"), F.min("forecast").alias("lo")).collect()
-    assert per_item and all(r["n"] == 4 and r["lo"] >= 0 for r in per_item)
-
-
-def test_stockout_model_is_no_worse_than_the_base_rate_on_later_days(spark):
+    weeks = jobs.weekly_demand_smoothing(spark, root).groupBy("asdcitemid").count()
+    long_enough = {r[0] for r in weeks.where("count >= 26").collect()}
+    forecast = jobs.weekly_demand_forecast(spark, root).groupBy("asdcitemid").agg(
+        F.countDistinct("week_start_date").alias("n"), F.min("forecast").alias("lo")).collect()
+    assert {r["asdcitemid"] for r in forecast} == long_enough
+    assert all(r["n"] == 4 and r["lo"] >= 0 for r in forecast)
+
+
+def test_forecast_follows_the_season_only_where_demand_does(spark):
+    # Made-up demand: item 1 moves with the factor, item 2 sells the same every week.
+    weeks = [(w, 2.0 if w % 4 == 0 else 1.0) for w in range(44)]
+    dated = spark.createDataFrame(weeks, "week_index int, factor double").withColumn(
+        "week_start_date", F.expr("date_add(DATE '2024-01-07', 7 * week_index)"))
+    series = dated.where("week_index < 40").select(
+        F.explode(F.expr("array(1L, 2L)")).alias("asdcitemid"), "week_index", "week_start_date",
+        "factor").withColumn("quantity", F.expr("IF(asdcitemid = 1, 10 * factor, 10.0)")).drop("factor")
+    got = demand.forecast_weekly_demand(series, dated.drop("week_index")).orderBy("asdcitemid", "week_start_date")
+    assert [round(r["forecast"], 6) for r in got.collect()] == [20, 10, 10, 10, 10, 10, 10, 10]
+
+
+def test_stockout_model_beats_the_base_rate_on_later_days(spark):
     import math
-    from provender.operators.feeds import live_snapshots
+    from provender.operators.replenishment import item_days
     from provender.sources.tables import Tables
     from pyspark.ml.functions import vector_to_array
-    t = Tables(spark, data_root("sf0.01"))
-    ex = demand.stockout_examples(live_snapshots(t.snapshots, t.item_mapping, t.snapshot_deletes)).where("labelled")
+    t = Tables(spark, data_root("sf0.01"), "dc_inv_po")
+    ex = demand.stockout_examples(item_days(t.snapshots, t.snapshot_deletes)).where("labelled").persist()
     days = sorted(r[0] for r in ex.select("inventory_date").distinct().collect())
     split = days[int(len(days) * 0.7)]
     train, held = ex.where(F.col("inventory_date") < split), ex.where(F.col("inventory_date") >= split)
     base = train.agg(F.avg("label")).first()[0]
     scored = demand.fit_stockout_model(train).transform(held).select(
         "label", vector_to_array("probability")[1].alias("p")).collect()
-    assert scored
+    assert {r["label"] for r in scored} == {0.0, 1.0}
 
     def loss(p, y):
-        p = min(max(p, 1e-9), 1 - 1e-9)
-        return -(y * math.log(p) + (1 - y) * math.log(1 - p))
+        return -math.log(p if y else 1 - p)
 
     model_loss = sum(loss(r["p"], r["label"]) for r in scored) / len(scored)
     base_loss = sum(loss(base, r["label"]) for r in scored) / len(scored)
-    assert model_loss <= base_loss * 1.01
-    risk = jobs.stockout_risk_model(spark, data_root("sf0.01"))
-    probs = [r["stockout_probability"] for r in risk.collect()]
+    assert model_loss < 0.9 * base_loss
+    probs = [r["stockout_probability"] for r in jobs.stockout_risk_model(spark, data_root("sf0.01")).collect()]
     assert probs and all(0.0 <= p <= 1.0 for p in probs)
 
 
-def test_exact_median_matches_a_full_sort(spark):
+def test_counted_median_matches_a_full_sort(spark):
     import random
-    from provender.operators.approx import exact_median
+    import statistics
+    from provender.operators.approx import counted_median
     rng = random.Random(3)
-    # Made-up values: many ties in most groups, one large group, continuous values in others.
+    # Made-up values: ties in most groups, continuous values in others, odd and even sizes.
     rows = [(k, float(rng.choice([1, 2, 2, 3, 5, 8, 13]) if k % 3 else rng.gauss(0, 1)))
-            for k in range(40) for _ in range(rng.randint(1, 3000 if k == 0 else 60))]
-    df = spark.createDataFrame(rows, "k long, v double")
-    got = {r[0]: r[1] for r in exact_median(df, "k", "v", accuracy=100).collect()}
+            for k in range(40) for _ in range(rng.randint(1, 60))]
+    counts = spark.createDataFrame(rows, "k long, v double").groupBy("k", "v").count()
+    got = dict(counted_median(counts, "k", "v", "count").collect())
     for k in {r[0] for r in rows}:
-        vals = sorted(v for kk, v in rows if kk == k)
-        n = len(vals)
-        want = (vals[(n - 1) // 2] + vals[n // 2]) / 2
-        assert abs(got[k] - want) < 1e-12, (k, got[k], want)
+        assert abs(got[k] - statistics.median(v for kk, v in rows if kk == k)) < 1e-12
+
+
+def test_sample_depends_on_rows_and_seed_only(spark):
+    from provender.operators.approx import sample_by_group
+    # Made-up groups: one of 3,000 rows, a third of them equal; one of 5 rows.
+    df = spark.range(3005).selectExpr("IF(id < 3000, 'a', 'b') AS g", "IF(id < 1000, 0, id) AS v")
+    one = sample_by_group(df.coalesce(1), "g", 0.1, seed=7).collect()
+    many = sample_by_group(df.repartition(13), "g", 0.1, seed=7).collect()
+    assert sorted(one) == sorted(many) and sorted(one) != sorted(sample_by_group(df, "g", 0.1, seed=8).collect())
+    assert [sum(r["g"] == g for r in one) for g in "ab"] == [300, 1]
+    assert 60 <= sum(r["v"] == 0 for r in one) <= 140

@@ -1,8 +1,10 @@
 """Operators on document texts against plain versions of the same rules."""
 
+import base64
 import collections
 import math
 import os
+import random
 import zlib
 
 import pyarrow as pa
@@ -87,6 +89,25 @@ def test_compression_bands_reject_repetition_and_noise():
     assert quality.in_band(5000, 2.0) and not quality.in_band(5000, 1.0)
 
 
+def test_encoded_and_repetitive_texts_go_and_prose_stays(spark):
+    good = [(i, prose(i, 300 + i)) for i in range(200)]
+    # Junk made up for the test: random bytes in base64, and words that all end in one of few symbol runs.
+    encoded = [(1000 + n, base64.encodebytes(random.Random(n).randbytes(n)).decode()) for n in (1500, 2000, 6000, 20_000)]
+    marked = [(50_000 + n, " ".join(w + ("***", "&&&", "$$$")[len(w) % 3] for w in prose(n, n).split())) for n in (280, 320, 1500)]
+    docs = documents(spark, good + encoded + marked)
+    found = quality.quality_verdicts(docs)
+    assert found.where("base_failed").count() == 0
+    assert {r.doc_id for r in found.where("kept").collect()} == {k for k, _ in good}
+    assert {r.doc_id for r in quality.good_documents(docs).collect()} == {k for k, _ in good}
+
+
+def test_copies_of_one_text_do_not_set_the_limits(spark):
+    good = [(i, prose(i, 400)) for i in range(60)]
+    hot = " ".join(w + "***" for w in prose(999, 280).split())  # made up for the test
+    found = quality.quality_verdicts(documents(spark, good + [(-1, hot)] * 500))
+    assert {r.doc_id for r in found.where("kept").collect()} == {k for k, _ in good}
+
+
 @pytest.fixture(scope="module")
 def texts():
     return [t for _, t in odd_texts()] + ["    def f(x_1):\n\treturn  x²", "é à 😀 漢字", "  two  spaces ", "<s> \0"]

@@ -107,7 +107,7 @@ def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of ``n`` words from every word on, and which of them stay inside one text."""
     size = len(words.codes)
     out = np.zeros(size, np.uint64)
-    for k in range(n):
+    for k in range(min(n, size)):
         out[:size - k] = mix(out[:size - k] + words.codes[k:]) * BASE
     whole = np.ones(size, bool)
     ends = words.first[1:][np.diff(words.first) > 0]

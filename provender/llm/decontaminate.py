@@ -6,10 +6,13 @@ characters. With an error budget of k, an item is split into k + 1 pieces; as k
 errors touch at most k pieces, every such copy holds one piece unchanged. An
 automaton finds all pieces in one pass over a text, and the places they point to
 are verified with Myers' bit-parallel edit distance.
+
+Short items are searched for as they are, from one word border to another.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -21,10 +24,17 @@ from pyspark.sql import functions as F
 from provender.llm import text as tx
 
 ERROR_SHARE = 0.05
-MIN_ITEM_CHARS = 40
+SHORT_ITEM_CHARS = 40
+MIN_SHORT_WORDS = 3
 BLOCK_CHARS = 2_000_000
 
 
+#: Thai to Burmese, Khmer, kana and Chinese characters: scripts without spaces between words.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+WORDS = re.compile(f"[{UNSPACED}]{{2}}|[^\\W{UNSPACED}]+")
+INSIDE_WORD = re.compile(f"[^\\W{UNSPACED}]{{2}}")
+
+
 def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
@@ -35,6 +45,15 @@ def pieces(item: str, errors: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
+def is_telling(item: str) -> bool:
+    """Whether a copy of the item is hardly there by chance; two characters count as a word in scripts without spaces."""
+    return len(item) >= SHORT_ITEM_CHARS or len(WORDS.findall(item)) >= MIN_SHORT_WORDS
+
+
+def at_word_borders(text: str, start: int, end: int) -> bool:
+    return not any(INSIDE_WORD.match(text, k - 1) for k in (start, end) if k > 0)
+
+
 def letter_masks(item: str) -> dict[str, int]:
     masks: dict[str, int] = {}
     for i, c in enumerate(item):
@@ -67,7 +86,7 @@ class Matcher:
     """Searches texts for a block of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str]], error_share: float):
-        self.items = [(key, item, int(len(item) * error_share), letter_masks(item)) for key, item in items]
+        self.items = [(key, item, int(len(item) * error_share) if len(item) >= SHORT_ITEM_CHARS else 0, letter_masks(item)) for key, item in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for i, (_, item, errors, _) in enumerate(self.items):
             for at, piece in pieces(item, errors):
@@ -88,6 +107,8 @@ class Matcher:
                 _, item, errors, masks = self.items[i]
                 if found.get(i, (1,))[0] == 0:
                     continue
+                if len(item) < SHORT_ITEM_CHARS and not at_word_borders(text, start, end + 1):
+                    continue
                 if text.startswith(item, max(start, 0)):
                     found[i] = (0, start)
                     continue
@@ -108,7 +129,7 @@ def item_blocks(benchmark: DataFrame, key: str = "item_id") -> Iterator[list[tup
     rows = benchmark.groupBy("text").agg(F.min(key).alias(key)).orderBy(key, "text")
     for row in rows.toLocalIterator():
         item = plain(row.text)
-        if len(item) < MIN_ITEM_CHARS:
+        if not is_telling(item):
             continue
         if block and size + len(item) > BLOCK_CHARS:
             yield block
@@ -123,9 +144,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", error
     """``key``, ``item_id``, ``distance`` and ``start`` for every benchmark item found in a row of ``docs``.
 
     ``start`` counts characters of the lower-cased text with single spaces.
-    Items of fewer than ``MIN_ITEM_CHARS`` characters, null and empty ones
-    included, occur in clean text by chance and are not searched for; of equal
-    items the smallest id is reported. Null and empty texts hold nothing, and
+    Items of fewer than ``SHORT_ITEM_CHARS`` characters must occur unchanged and
+    as whole words. Those of them with fewer than ``MIN_SHORT_WORDS`` words, null
+    and empty ones included, occur in clean text by chance and are not searched
+    for. Of equal items the smallest id is reported. Null and empty texts hold nothing, and
     repeated rows are each reported.
     """
     spark, docs = docs.sparkSession, docs.select(key, "text")

@@ -137,6 +137,14 @@ def test_leaks_are_found_with_edits_and_clean_texts_are_left(spark):
     assert decontaminate.clean_documents(docs, tests).count() == len(rows) - 2
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = [(1, "Who wrote  Hamlet?"), (2, "art is long"), (3, "法国的首都是哪里"), (4, "the end"), (5, None)]
+    rows = [(1, f"{prose(61, 30)} who wrote\nhamlet? {prose(62, 9)}"), (2, "Part is longer, smart is long, art is longing"), (3, "So art is long."), (4, "请问法国的首都是哪里？"), (5, "the end"), (6, "who wrote hamlets?"), (7, "Art is long")]
+    tests, docs = spark.createDataFrame(items, "item_id long, text string"), documents(spark, rows)
+    assert rows_of(decontaminate.find_leaks(docs, tests).select("doc_id", "item_id", "distance")) == collections.Counter([(1, 1, 0), (3, 2, 0), (4, 3, 0), (7, 2, 0)])
+    assert {r.doc_id for r in decontaminate.clean_documents(docs, tests).collect()} == {2, 5, 6}
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
     rows = odd_texts()[4:] * 3 + [(1000, "copy")] * 500 + [(i, prose(i, i % 60)) for i in range(2000, 2600)]
     found = sharding.shard_documents(documents(spark, rows), 4).collect()

@@ -59,11 +59,11 @@ def tombstone_audit(invoice_deletes: DataFrame, invoices: DataFrame, snapshot_de
 def duplicate_invoice_lines(invoices: DataFrame) -> DataFrame:
     """Line ids with two or more rows, and how their copies differ.
 
-    Lines are counted per id first. Only those of repeated ids are grouped by
+    Lines without an id count as copies of one line. Lines are counted per id first. Only those of repeated ids are grouped by
     their full content (NULL equal to NULL), so the last step sees distinct versions.
     """
-    repeated = invoices.groupBy("asinvoiceid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    copies = invoices.join(repeated, "asinvoiceid", "left_semi")
+    repeated = invoices.groupBy(F.col("asinvoiceid").alias("_id")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    copies = invoices.join(repeated, F.col("asinvoiceid").eqNullSafe(F.col("_id")), "left_semi")
     contents = copies.groupBy(*invoices.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         contents.groupBy("asinvoiceid").agg(

@@ -219,3 +219,12 @@ def test_po_variant_counts_only_mapped_invoices(spark):
     root = write_tables(spark, base(dc_invoice_transaction=tx, dc_inventory=[snap(date=D(2024, 1, 9))]))
     assert rows(jobs.inventory_daily(spark, root), "total_wtd_sales_qty") == [(5.0,)]
     assert rows(jobs.inventory_daily_po(spark, root), "total_wtd_sales_qty") == [(0.0,)]
+
+
+def test_repeated_lines_without_an_id_are_reported(spark):
+    lines = [line(asinvoiceid=None, qty=1), line(asinvoiceid=None, qty=2), line(asinvoiceid=-1), line(asinvoiceid=-1), line()]
+    root = write_tables(spark, base(dc_invoice_transaction=lines))
+    found = jobs.duplicate_invoice_lines(spark, root).select("asinvoiceid", "row_count", "identical", "quantity_changed")
+    assert {tuple(r) for r in found.collect()} == {(None, 2, False, True), (-1, 2, True, False)}
+    copies = jobs.duplicate_invoice_lines(spark, write_tables(spark, base(dc_invoice_transaction=[line(asinvoiceid=None)] * 2)))
+    assert rows(copies, "asinvoiceid", "row_count", "identical") == [(None, 2, True)]

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from provender.llm.collocations import collocations
 from provender.llm.decontaminate import find_leaks
 from provender.llm.encode import encode_documents
 from provender.llm.interpolated_lm import score_documents
@@ -98,3 +99,8 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold("doc_id", 4) == 2
     found = detect_languages(docs, fit(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations(table(spark, root, "documents"))

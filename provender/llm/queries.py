@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from provender.llm.collocations import collocations
 from provender.llm.decontaminate import find_leaks
+from provender.llm.embedding_dedup import near_duplicates as near_vectors
 from provender.llm.encode import encode_documents
 from provender.llm.interpolated_lm import score_documents
 from provender.llm.language_id import detect_languages, fit
@@ -104,3 +105,8 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
 def common_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The strongest collocations of every language."""
     return collocations(table(spark, root, "documents"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's number of near copies and the group that it belongs to."""
+    return near_vectors(table(spark, root, "embeddings"))

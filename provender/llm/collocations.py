@@ -6,30 +6,66 @@ stand. Phrases are counted once in each distinct chunk, weighted by how often
 the chunk occurs. A chunk ends with the first words of the next one; a phrase
 belongs to the chunk in which it starts.
 
-A phrase can be frequent only if all its word pairs are. Pairs are counted by
-hash first, and those found often enough are marked in a bitmap of fixed size,
-which spares most rare phrases the count. The counts themselves compare whole
+A phrase can be frequent only if all its words and word pairs are. Both are
+counted by hash first, and those found often enough are marked in bitmaps of fixed
+size, which spares most rare phrases the count. The counts themselves compare whole
 phrases.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from provender.llm import text as tx
+from provender.sources.storage import shared_dir
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+BREAKS = ".,;:!?\n\v\f\r"
 LONGEST = 4
 LEAST = 30
 SPACING = 32
 BITMAP_BITS = 26
 
+PLAIN = np.arange(256, dtype=np.uint8)  # bytes as they are compared: A-Z as a-z, breaks as line feeds
+PLAIN[65:91] += 32
+PLAIN[list(BREAKS.encode())] = 10
+
+
+def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts between byte positions."""
+    offsets = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(ends - starts, out=offsets[1:])
+    held = data[np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(held)).cast(pa.string())
+
+
+def _chunks(longest: int, spacing: int):
+    """Cuts texts into chunks, one row for each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in tx.slices(batches):
+            data, offsets = tx.utf8(part.column("text"))
+            words = tx.find_words(pa.LargeStringArray.from_buffers(part.num_rows, pa.py_buffer(offsets), pa.py_buffer(PLAIN[data])))
+            text = np.repeat(np.arange(part.num_rows), np.diff(words.first))
+            piece = np.cumsum(words.data == 10)[words.starts] + text
+            opens = np.diff(piece, prepend=-1) != 0
+            starts = np.flatnonzero(opens | (words.codes % np.uint64(spacing) == 0))
+            piece_ends = np.append(np.flatnonzero(opens)[1:], len(piece))[np.cumsum(opens) - 1]
+            owned = np.diff(starts, append=len(piece))
+            ends = np.minimum(starts + owned + longest - 1, piece_ends[starts])
+            places = np.cumsum(words.ends - words.starts + 1)  # of the words, each with one blank behind it
+            spaced = _spans(np.append(words.data, np.uint8(32)), words.starts, words.ends + 1)
+            joined = np.where(tx.SPACE[tx.utf8(spaced)[0]], np.uint8(32), tx.utf8(spaced)[0])
+            chunks = _spans(joined, np.append(0, places)[starts], places[ends - 1] - 1)
+            yield pa.record_batch([part.column("lang").take(pa.array(text[starts])), chunks, owned.astype(np.int32)], ["lang", "chunk", "owned"])
+
+    return run
+
 
 def parse(docs: DataFrame, longest: int = LONGEST, spacing: int = SPACING) -> DataFrame:
     """Distinct chunks per language: ``lang``, ``chunk``, how many of its first words it owns, and ``times`` found.
@@ -37,19 +73,9 @@ def parse(docs: DataFrame, longest: int = LONGEST, spacing: int = SPACING) -> Da
     One word in ``spacing`` starts a chunk, and so does the first word after a
     punctuation mark or line break. Up to ``longest`` - 1 words of the next chunk follow the owned ones.
     """
-    text = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    pieces = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.explode(F.split(text, r"[.,;:!?\x0A-\x0D]")).alias("piece"))
-    pieces = pieces.select("lang", F.btrim("piece", F.lit(" \t")).alias("piece")).where("piece != ''")
-    words = F.col("words")
-    split = pieces.select("lang", F.split("piece", r"[\x20\x09]+").alias("words"))
-    starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: (i == 0) | (F.pmod(F.xxhash64(F.get(words, i)), F.lit(spacing)) == 0))
-
-    def chunk(start: Column, k: Column) -> Column:
-        owned = F.coalesce(F.get(F.col("starts"), k + 1), F.size(words)) - start
-        return F.struct(F.array_join(F.slice(words, start + 1, owned + longest - 1), " ").alias("chunk"), owned.alias("owned"))
-
-    chunks = split.select("lang", "words", starts.alias("starts")).select("lang", F.explode(F.transform("starts", chunk)).alias("c"))
-    return chunks.groupBy("lang", "c.chunk", "c.owned").agg(F.count("*").alias("times"))
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    chunks = texts.mapInArrow(_chunks(longest, spacing), "lang string, chunk string, owned int")
+    return chunks.groupBy("lang", "chunk", "owned").agg(F.count("*").alias("times"))
 
 
 def _owned_words(part: pa.RecordBatch) -> tuple[tx.Words, np.ndarray, np.ndarray]:
@@ -59,50 +85,46 @@ def _owned_words(part: pa.RecordBatch) -> tuple[tx.Words, np.ndarray, np.ndarray
     return words, chunk, np.arange(len(chunk)) - words.first[chunk] < part.column("owned").to_numpy()[chunk]
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in tx.slices(batches, "chunk"):
-        words, chunk, owned = _owned_words(part)
-        codes, whole = tx.windows(words, 2)
-        held = owned & whole
-        pairs, which = np.unique(codes[held], return_inverse=True)
-        times = np.zeros(len(pairs), np.int64)
-        np.add.at(times, which, part.column("times").to_numpy()[chunk[held]])
-        yield pa.record_batch([pairs.view(np.int64), times], ["pair", "times"])
-
-
-def _frequent_pairs(chunks: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A bitmap of 2**``bits`` bits in 64-bit words, in which the hashes of frequent word pairs are set."""
-    pairs = chunks.mapInArrow(_pair_counts, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
-    place = F.col("pair").bitwiseAND(F.lit((1 << bits) - 1))
-    marks = pairs.where(F.col("times") >= least).select(F.shiftright(place, 6).cast("int").alias("at"), F.expr("shiftleft(1L, CAST(pair & 63 AS INT))").alias("bit"))
-    found = marks.groupBy("at").agg(F.bit_or("bit").alias("word")).toArrow()
-    bitmap = np.zeros(1 << (bits - 6), np.uint64)
-    bitmap[found["at"].to_numpy()] = found["word"].to_numpy().view(np.uint64)
-    return bitmap
-
-
 def _marked(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
     place = codes & np.uint64(len(bitmap) * 64 - 1)
     return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The texts between byte positions."""
-    offsets = np.zeros(len(starts) + 1, np.int64)
-    np.cumsum(ends - starts, out=offsets[1:])
-    held = data[np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])]
-    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(held)).cast(pa.string())
+def _frequent(chunks: DataFrame, least: int, bits: int, words_known: Broadcast | None = None) -> Broadcast:
+    """A bitmap of 2**``bits`` bits in 64-bit words that marks the hashes of frequent words, or of frequent pairs of the words known."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in tx.slices(batches, "chunk"):
+            words, chunk, held = _owned_words(part)
+            codes = words.codes
+            if words_known is not None:
+                known = _marked(words_known.value, codes)
+                codes, whole = tx.windows(words, 2)
+                held &= whole & known & np.append(known[1:], np.zeros(min(1, len(known)), bool))
+            found, which = np.unique(codes[held], return_inverse=True)
+            times = np.zeros(len(found), np.int64)
+            np.add.at(times, which, part.column("times").to_numpy()[chunk[held]])
+            yield pa.record_batch([found.view(np.int64), times], ["code", "times"])
+
+    counts = chunks.mapInArrow(run, "code long, times long").groupBy("code").agg(F.sum("times").alias("times"))
+    place = F.shiftright(F.col("code").bitwiseAND(F.lit((1 << bits) - 1)), 6).cast("int")
+    marks = counts.where(F.col("times") >= least).select(place.alias("at"), F.expr("shiftleft(1L, CAST(code & 63 AS INT))").alias("bit"))
+    found = marks.groupBy("at").agg(F.bit_or("bit").alias("word")).toArrow()
+    bitmap = np.zeros(1 << (bits - 6), np.uint64)
+    bitmap[found["at"].to_numpy()] = found["word"].to_numpy().view(np.uint64)
+    return chunks.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def phrase_counts(chunks: DataFrame, longest: int = LONGEST, least: int = LEAST, bits: int = BITMAP_BITS) -> DataFrame:
     """``lang``, ``phrase``, number of ``words`` and ``times`` of each phrase of up to ``longest`` words found ``least`` times or more."""
-    frequent = chunks.sparkSession.sparkContext.broadcast(_frequent_pairs(chunks, least, bits))
+    known = _frequent(chunks, least, bits)
+    pairs = _frequent(chunks, least, bits, known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tx.slices(batches, "chunk"):
             words, chunk, owned = _owned_words(part)
+            owned &= _marked(known.value, words.codes)
             codes, whole = tx.windows(words, 2)
-            linked = whole & _marked(frequent.value, codes)
+            linked = whole & _marked(pairs.value, codes)
             for n in range(1, longest + 1):
                 if n > 1:  # the pair that the n-th word closes
                     owned = owned & np.append(linked[n - 2:], np.zeros(min(n - 2, len(linked)), bool))
@@ -150,9 +172,12 @@ def collocations(docs: DataFrame, most: int = 2000, longest: int = LONGEST, leas
     score is 2,000,000 times its count over the summed counts of its two parts,
     at the cut where that is least. Phrases are left out when a longer one holds
     them and reaches ``covered`` percent of their count. Repeated documents count
-    each time; an empty table gives no rows.
+    each time; an empty table gives no rows. The chunks are kept under the cluster's shared folder.
     """
-    chunks = parse(docs, longest).checkpoint()
+    spark = docs.sparkSession
+    folder = f"{shared_dir(spark)}/provender/collocations/{uuid.uuid4().hex}"
+    parse(docs, longest).write.parquet(folder, compression="zstd")
+    chunks = spark.read.parquet(folder)
     phrases = phrase_counts(chunks, longest, least).checkpoint()
     total = chunks.groupBy("lang").agg(F.sum(F.col("owned") * F.col("times")).alias("n"))
     best = (_best_cuts(phrases).join(_covering(phrases), ["lang", "phrase"], "left")

@@ -31,18 +31,28 @@ LONGEST = 4
 LEAST = 30
 SPACING = 32
 BITMAP_BITS = 26
+CODE_BITS = 40  # of the hashes by which words and pairs are counted first
 
 PLAIN = np.arange(256, dtype=np.uint8)  # bytes as they are compared: A-Z as a-z, breaks as line feeds
 PLAIN[65:91] += 32
 PLAIN[list(BREAKS.encode())] = 10
 
 
-def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The texts between byte positions."""
+def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes between pairs of positions, and where each span starts and the last one ends in them."""
     offsets = np.zeros(len(starts) + 1, np.int64)
     np.cumsum(ends - starts, out=offsets[1:])
-    held = data[np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])]
-    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(held)).cast(pa.string())
+    return data[np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])], offsets
+
+
+def _texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
+
+
+def _places(words: tx.Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the piece of each word; a break starts a new piece."""
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    return text, np.cumsum(words.data == 10)[words.starts] + text
 
 
 def _chunks(longest: int, spacing: int):
@@ -51,17 +61,13 @@ def _chunks(longest: int, spacing: int):
         for part in tx.slices(batches):
             data, offsets = tx.utf8(part.column("text"))
             words = tx.find_words(pa.LargeStringArray.from_buffers(part.num_rows, pa.py_buffer(offsets), pa.py_buffer(PLAIN[data])))
-            text = np.repeat(np.arange(part.num_rows), np.diff(words.first))
-            piece = np.cumsum(words.data == 10)[words.starts] + text
-            opens = np.diff(piece, prepend=-1) != 0
-            starts = np.flatnonzero(opens | (words.codes % np.uint64(spacing) == 0))
-            piece_ends = np.append(np.flatnonzero(opens)[1:], len(piece))[np.cumsum(opens) - 1]
-            owned = np.diff(starts, append=len(piece))
-            ends = np.minimum(starts + owned + longest - 1, piece_ends[starts])
-            places = np.cumsum(words.ends - words.starts + 1)  # of the words, each with one blank behind it
-            spaced = _spans(np.append(words.data, np.uint8(32)), words.starts, words.ends + 1)
-            joined = np.where(tx.SPACE[tx.utf8(spaced)[0]], np.uint8(32), tx.utf8(spaced)[0])
-            chunks = _spans(joined, np.append(0, places)[starts], places[ends - 1] - 1)
+            text, piece = _places(words)
+            starts = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (words.codes % np.uint64(spacing) == 0))
+            owned = np.diff(starts, append=len(text))
+            ends = np.minimum(starts + owned + longest - 1, words.first[1:][text[starts]])
+            spaced, at = _spans(np.append(words.data, np.uint8(32)), words.starts, words.ends + 1)
+            spaced[at[1:] - 1] = np.where(np.diff(piece, append=-1) == 0, 32, 10)
+            chunks = _texts(*_spans(spaced, at[starts], at[ends] - 1))
             yield pa.record_batch([part.column("lang").take(pa.array(text[starts])), chunks, owned.astype(np.int32)], ["lang", "chunk", "owned"])
 
     return run
@@ -70,23 +76,23 @@ def _chunks(longest: int, spacing: int):
 def parse(docs: DataFrame, longest: int = LONGEST, spacing: int = SPACING) -> DataFrame:
     """Distinct chunks per language: ``lang``, ``chunk``, how many of its first words it owns, and ``times`` found.
 
-    One word in ``spacing`` starts a chunk, and so does the first word after a
-    punctuation mark or line break. Up to ``longest`` - 1 words of the next chunk follow the owned ones.
+    One word in ``spacing`` starts a chunk. Up to ``longest`` - 1 words of the next
+    chunk follow the owned ones. Line feeds stand for punctuation marks and line breaks, which no phrase crosses.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     chunks = texts.mapInArrow(_chunks(longest, spacing), "lang string, chunk string, owned int")
     return chunks.groupBy("lang", "chunk", "owned").agg(F.count("*").alias("times"))
 
 
-def _owned_words(part: pa.RecordBatch) -> tuple[tx.Words, np.ndarray, np.ndarray]:
-    """The chunks' words, the chunk of each, and which of them their chunk owns."""
+def _owned_words(part: pa.RecordBatch) -> tuple[tx.Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The chunks' words, the chunk of each, which of them their chunk owns, and which have the next one in their piece."""
     words = tx.find_words(part.column("chunk"))
-    chunk = np.repeat(np.arange(part.num_rows), np.diff(words.first))
-    return words, chunk, np.arange(len(chunk)) - words.first[chunk] < part.column("owned").to_numpy()[chunk]
+    chunk, piece = _places(words)
+    return words, chunk, np.arange(len(chunk)) - words.first[chunk] < part.column("owned").to_numpy()[chunk], np.diff(piece, append=-1) == 0
 
 
 def _marked(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    place = codes & np.uint64(len(bitmap) * 64 - 1)
+    place = (codes >> np.uint64(64 - CODE_BITS)) & np.uint64(len(bitmap) * 64 - 1)
     return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
@@ -94,16 +100,16 @@ def _frequent(chunks: DataFrame, least: int, bits: int, words_known: Broadcast |
     """A bitmap of 2**``bits`` bits in 64-bit words that marks the hashes of frequent words, or of frequent pairs of the words known."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tx.slices(batches, "chunk"):
-            words, chunk, held = _owned_words(part)
+            words, chunk, held, followed = _owned_words(part)
             codes = words.codes
             if words_known is not None:
                 known = _marked(words_known.value, codes)
-                codes, whole = tx.windows(words, 2)
-                held &= whole & known & np.append(known[1:], np.zeros(min(1, len(known)), bool))
+                codes = tx.windows(words, 2)[0]
+                held &= followed & known & np.append(known[1:], known[:1])
             found, which = np.unique(codes[held], return_inverse=True)
             times = np.zeros(len(found), np.int64)
             np.add.at(times, which, part.column("times").to_numpy()[chunk[held]])
-            yield pa.record_batch([found.view(np.int64), times], ["code", "times"])
+            yield pa.record_batch([(found >> np.uint64(64 - CODE_BITS)).view(np.int64), times], ["code", "times"])
 
     counts = chunks.mapInArrow(run, "code long, times long").groupBy("code").agg(F.sum("times").alias("times"))
     place = F.shiftright(F.col("code").bitwiseAND(F.lit((1 << bits) - 1)), 6).cast("int")
@@ -121,15 +127,14 @@ def phrase_counts(chunks: DataFrame, longest: int = LONGEST, least: int = LEAST,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tx.slices(batches, "chunk"):
-            words, chunk, owned = _owned_words(part)
+            words, chunk, owned, followed = _owned_words(part)
             owned &= _marked(known.value, words.codes)
-            codes, whole = tx.windows(words, 2)
-            linked = whole & _marked(pairs.value, codes)
+            linked = followed & _marked(pairs.value, tx.windows(words, 2)[0])
             for n in range(1, longest + 1):
                 if n > 1:  # the pair that the n-th word closes
                     owned = owned & np.append(linked[n - 2:], np.zeros(min(n - 2, len(linked)), bool))
                 at = np.flatnonzero(owned)
-                held = pa.table({"lang": part.column("lang").take(pa.array(chunk[at])), "phrase": _spans(words.data, words.starts[at], words.ends[at + n - 1]),
+                held = pa.table({"lang": part.column("lang").take(pa.array(chunk[at])), "phrase": _texts(*_spans(words.data, words.starts[at], words.ends[at + n - 1])),
                                  "times": part.column("times").take(pa.array(chunk[at]))})
                 sums = held.group_by(["lang", "phrase"]).aggregate([("times", "sum")])
                 sums = pa.table([sums["lang"], sums["phrase"], pa.array(np.full(len(sums), n, np.int32)), sums["times_sum"]], ["lang", "phrase", "words", "times"])

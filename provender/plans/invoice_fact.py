@@ -18,6 +18,7 @@ from provender.operators.feeds import live_invoices
 from provender.operators.pricing import monthly_landed_cost
 from provender.sources.tables import Tables
 
+PLAN_VERSION = 1  # goes up when the same inputs give another fact; stored copies are then built anew
 STORE_COLUMNS = [
     ("restaurant_address1", "restaurant_address1"), ("restaurant_address2", "restaurant_address2"),
     ("restaurant_city", "restaurant_city"), ("restaurant_state", "restaurant_state"),

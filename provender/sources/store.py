@@ -3,17 +3,18 @@
 Layout under the store folder::
 
     data/gen=<g>/invoice_month=<m>/part-*.parquet   # fact rows written by generation g
+    files/gen=<g>/part-*.parquet                    # the ledger of input files, as of generation g
     manifest/gen=<g>/part-*.parquet                 # which generation holds each month
 
-A build or refresh writes the months it recomputes into a new generation and
-then writes a new manifest; readers use the latest manifest only. Nothing is
-deleted or overwritten, so a job that dies halfway leaves the previous
+A build or refresh writes the months it recomputes into a new generation, then
+the ledger and at last a new manifest; readers use the latest manifest only.
+Nothing is deleted or overwritten, so a job that dies halfway leaves the previous
 manifest, and with it the previous fact, intact.
 
-A refresh compares per-month fingerprints of the inputs (invoice lines of
-the month, tombstones that hit them, contract prices that start in it) with
-those of the manifest and recomputes the months that differ. A change in a
-crosswalk or dimension table can touch every month and triggers a rebuild.
+A refresh reads the input files that are new or were written again, and
+recomputes the months that changed ones have, or had, a part in. A change in the
+rows of a crosswalk or dimension table, in the settings or in the plan can touch
+every month and triggers a rebuild.
 """
 
 from __future__ import annotations
@@ -23,87 +24,33 @@ import json
 import time
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F, types as T
 
 from provender.config import DEFAULT, Settings
-from provender.functions.columns import month_start
-from provender.plans.invoice_fact import build_invoice_fact, invoice_fact_columns
-from provender.sources.tables import Tables, file_listing, is_directory, path_exists
+from provender.plans.invoice_fact import PLAN_VERSION, build_invoice_fact, invoice_fact_columns
+from provender.sources import ledger
+from provender.sources.ledger import LINES, PRICES, TOMBSTONES, UNDATED
+from provender.sources.tables import Tables, is_directory, path_exists
 
-MASK = 0xFFFFFFFF
 DIMENSIONS = ["dc_customer_mapping", "dc_item_mapping", "restaurant_details", "product_details",
               "trading_partner_details"]
-INPUTS = [*DIMENSIONS, "dc_invoice_transaction", "dc_invoice_delete", "contract_pricing_ew"]
-PRIME = 2**61 - 1
-
-
-def _row_hash(df: DataFrame):
-    cols = [F.col(c) for c in df.columns]
-    return (F.xxhash64(*cols).bitwiseAND(F.lit(MASK)), F.hash(*cols).cast("long").bitwiseAND(F.lit(MASK)))
-
-
-def _hash_sum(h):
-    """Order-free sum of hashes that fits a long however many rows there are."""
-    return F.pmod(F.sum(h.cast("decimal(20,0)")), F.lit(PRIME).cast("decimal(20,0)")).cast("long")
-
-
-def _fingerprint_aggs(df: DataFrame, prefix: str) -> list:
-    h1, h2 = _row_hash(df)
-    return [F.count(F.lit(1)).alias(f"{prefix}_rows"), _hash_sum(h1).alias(f"{prefix}_h1"),
-            _hash_sum(h2).alias(f"{prefix}_h2")]
-
-
-def month_fingerprints(t: Tables) -> DataFrame:
-    """One row per invoice month (NULL month included) with fingerprints of what feeds it."""
-    tx = t.invoices
-    lines = tx.groupBy(month_start(F.col("invoice_date")).alias("invoice_month")).agg(
-        *_fingerprint_aggs(tx, "lines"))
-    ids = t.invoice_deletes.select("asinvoiceid").distinct()
-    hit = (tx.select("asinvoiceid", month_start(F.col("invoice_date")).alias("invoice_month"))
-           .join(ids, "asinvoiceid", "left_semi").distinct())
-    tombs = hit.groupBy("invoice_month").agg(
-        F.count(F.lit(1)).alias("tomb_rows"),
-        _hash_sum(F.xxhash64("asinvoiceid").bitwiseAND(F.lit(MASK))).alias("tomb_h1"))
-    p = t.prices
-    prices = p.groupBy(month_start(F.col("start_date")).alias("invoice_month")).agg(*_fingerprint_aggs(p, "price"))
-    fp = lines
-    for other in (tombs, prices):
-        other = other.withColumnRenamed("invoice_month", "month")
-        fp = fp.join(other, F.col("invoice_month").eqNullSafe(F.col("month")), "left").drop("month")
-    return fp.na.fill(0)
-
-
-def dimension_fingerprint(t: Tables) -> str:
-    parts = []
-    for name in DIMENSIONS:
-        df = t.read(name)
-        r = df.agg(*_fingerprint_aggs(df, "d")).first()
-        parts.append(f"{r[0]}:{r[1]}:{r[2]}")
-    return "|".join(parts)
+INPUTS = [*DIMENSIONS, LINES, TOMBSTONES, PRICES]
+CONTENT = ("rows", "hash_a", "hash_b")
+MANIFEST = "invoice_month date, data_gen string, fact_schema string, built_by string"
 
 
 @dataclass
 class Manifest:
     gen: str
-    dims: str
-    months: dict  # invoice_month -> (data generation or None, fingerprint tuple)
-    fact_schema: str = ""
-    files: str = ""  # digest of the input files that the fact was last compared with
+    months: dict  # invoice_month -> the generation that holds its rows
+    fact_schema: str
+    built_by: str  # settings and plan version
 
 
-@dataclass
-class Inputs:
-    """What the fact is built from, as seen before a build: file listing, dimensions and months."""
-
-    files: str
-    dims: str
-    months: list[dict]
-
-    @classmethod
-    def of(cls, t: Tables) -> Inputs:
-        files = file_listing(t.spark, t.root, INPUTS)
-        return cls(files, dimension_fingerprint(t), [r.asDict() for r in month_fingerprints(t).collect()])
+def _built_by(settings: Settings) -> str:
+    return f"{PLAN_VERSION} {settings}"
 
 
 def _new_generation() -> str:
@@ -111,35 +58,16 @@ def _new_generation() -> str:
 
 
 def read_manifest(spark: SparkSession, store: str) -> Manifest | None:
-    root = f"{store}/manifest"
-    gens = sorted(_child_values(spark, root, "gen="))
+    """The latest published state; None if there is none, or none that this version can read."""
+    gens = sorted(_child_values(spark, f"{store}/manifest", "gen="))
     if not gens:
         return None
-    latest = gens[-1]
-    rows = spark.read.parquet(f"{root}/gen={latest}").collect()
-    months = {}
-    dims, schema, files = "", "", ""
-    for r in rows:
-        d = r.asDict()
-        dims, schema, files = d["dims"], d["fact_schema"], d.get("files") or ""
-        if d["data_gen"] is not None or any(k.startswith(FP_PREFIXES) for k in d):
-            months[d["invoice_month"]] = (d["data_gen"], _fp_tuple(d))
-    return Manifest(latest, dims, months, schema, files)
-
-
-FP_PREFIXES = ("lines_", "tomb_", "price_")
-
-
-def _fp_tuple(d: dict) -> tuple:
-    return tuple(d[k] for k in sorted(d) if k.startswith(FP_PREFIXES))
-
-
-def _write_months(spark: SparkSession, fact: DataFrame, store: str, gen: str) -> set:
-    """Writes the fact's months under a new generation; returns the months that got rows."""
-    target = f"{store}/data/gen={gen}"
-    fact = fact.hint("rebalance", "invoice_month")  # few files per month, and large months split
-    fact.write.mode("errorifexists").partitionBy("invoice_month").parquet(target)
-    return {m for m in _listed_months(spark, target)}
+    df = spark.read.parquet(f"{store}/manifest/gen={gens[-1]}")
+    if "built_by" not in df.columns:
+        return None
+    rows = df.collect()
+    months = {r.invoice_month: r.data_gen for r in rows if r.data_gen is not None}
+    return Manifest(gens[-1], months, rows[0].fact_schema, rows[0].built_by)
 
 
 def _child_values(spark: SparkSession, parent: str, prefix: str) -> list[str]:
@@ -153,83 +81,142 @@ def _child_values(spark: SparkSession, parent: str, prefix: str) -> list[str]:
             if st.isDirectory() and st.getPath().getName().startswith(prefix)]
 
 
-def _listed_months(spark: SparkSession, target: str):
-    for value in _child_values(spark, target, "invoice_month="):
-        yield None if value == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(value)
-
-
-def _write_manifest(spark: SparkSession, store: str, gen: str, inputs: Inputs,
-                    data_gen: dict, fact_schema: str) -> None:
-    dims, fp_rows = inputs.dims, inputs.months
-    rows = []
-    for d in fp_rows:
-        r = dict(d)
-        r["data_gen"] = data_gen.get(d["invoice_month"])
-        r["dims"] = dims
-        r["fact_schema"] = fact_schema
-        r["files"] = inputs.files
-        rows.append(r)
-    if not rows:
-        rows = [{"invoice_month": None, "data_gen": None, "dims": dims, "fact_schema": fact_schema,
-                 "files": inputs.files}]
-    df = spark.createDataFrame(rows, schema=_manifest_schema(rows[0]))
-    df.coalesce(1).write.mode("errorifexists").parquet(f"{store}/manifest/gen={gen}")
-
-
-def _manifest_schema(sample: dict):
-    from pyspark.sql import types as T
-    fields = [T.StructField("invoice_month", T.DateType()), T.StructField("data_gen", T.StringType()),
-              T.StructField("dims", T.StringType()), T.StructField("fact_schema", T.StringType()),
-              T.StructField("files", T.StringType())]
-    for k in sorted(sample):
-        if k.startswith(FP_PREFIXES):
-            fields.append(T.StructField(k, T.LongType()))
-    return T.StructType(fields)
-
-
-def _month_filter(months: list):
-    ranges = None
-    for m in months:
-        if m is None:
-            term = F.col("invoice_date").isNull()
-        else:
-            term = (F.col("invoice_date") >= F.lit(m)) & (F.col("invoice_date") < F.add_months(F.lit(m), 1))
-        ranges = term if ranges is None else (ranges | term)
-    return ranges
-
-
-def materialize_invoice_fact(spark: SparkSession, t: Tables, store: str, settings: Settings = DEFAULT,
-                             months: list | None = None, base: Manifest | None = None,
-                             inputs: Inputs | None = None) -> Manifest:
-    """Build the fact (all months, or only ``months``) into a new generation and publish it."""
-    inputs = inputs or Inputs.of(t)
+def _write_months(spark: SparkSession, fact: DataFrame, store: str, gen: str) -> dict:
+    """Writes the fact's months under a new generation; returns the months that got rows."""
+    target = f"{store}/data/gen={gen}"
+    fact = fact.hint("rebalance", "invoice_month")  # few files per month, and large months split
+    fact.write.mode("errorifexists").partitionBy("invoice_month").parquet(target)
+    names = _child_values(spark, target, "invoice_month=")
+    return {None if n == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(n): gen for n in names}
+
+
+def _publish(spark: SparkSession, store: str, gen: str, months: dict, fact: DataFrame, settings: Settings) -> Manifest:
+    """Writes the manifest, which makes the new state visible."""
+    schema, built_by = invoice_fact_columns(fact).schema.json(), _built_by(settings)
+    rows = [(m, g, schema, built_by) for m, g in months.items()] or [(None, None, schema, built_by)]
+    spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("errorifexists").parquet(f"{store}/manifest/gen={gen}")
+    return Manifest(gen, months, schema, built_by)
+
+
+def _ledger_path(store: str, gen: str) -> str:
+    return f"{store}/files/gen={gen}"
+
+
+def materialize_invoice_fact(spark: SparkSession, t: Tables, store: str, settings: Settings = DEFAULT) -> Manifest:
+    """Build all months of the fact into a new generation and publish it.
+
+    The ledger is written before the fact is built, so that the next refresh
+    sees a file that changes in between.
+    """
     gen = _new_generation()
+    listed = ledger.list_files(spark, t.root, INPUTS)
+    present = {r.feed for r in listed.select("feed").distinct().collect()}
+    content = reduce(DataFrame.union, [ledger.read_entries(t, feed, None, gen) for feed in INPUTS if feed in present])
+    hits = ledger.tombstone_months(t, None, None)
+    months = F.coalesce(F.when(F.col("feed") == TOMBSTONES, F.col("hit")), F.col("months"), F.array())
+    (listed.join(content, ["feed", "path"], "left").join(hits, "path", "left").withColumn("months", months)
+     .na.fill(0, list(CONTENT)).na.fill(gen, ["read_by"]).select(*ledger.COLUMNS).write.parquet(_ledger_path(store, gen)))
     fact = build_invoice_fact(t, settings)
-    if months is not None:
-        fact = fact.where(_month_filter(months))
-    written = _write_months(spark, fact, store, gen) if months is None or months else set()
-    data_gen = {}
-    for d in inputs.months:
-        m = d["invoice_month"]
-        if months is None or m in months:
-            data_gen[m] = gen if m in written else None
-        elif base is not None and m in base.months:
-            data_gen[m] = base.months[m][0]
-    _write_manifest(spark, store, gen, inputs, data_gen, invoice_fact_columns(fact).schema.json())
-    return read_manifest(spark, store)
+    return _publish(spark, store, gen, _write_months(spark, fact, store, gen), fact, settings)
 
 
 def refresh_invoice_fact(spark: SparkSession, t: Tables, store: str, settings: Settings = DEFAULT) -> Manifest:
-    """Bring the stored fact up to date, recomputing only months whose inputs changed."""
+    """Bring the stored fact up to date, recomputing only months that changed files have, or had, a part in."""
     old = read_manifest(spark, store)
-    if old is not None and old.files == file_listing(spark, t.root, INPUTS):
+    if old is None or old.built_by != _built_by(settings):
+        return materialize_invoice_fact(spark, t, store, settings)
+    known, gen = spark.read.parquet(_ledger_path(store, old.gen)), _new_generation()
+    touched = _touched_files(known, ledger.list_files(spark, t.root, INPUTS))
+    if not touched:
         return old
-    inputs = Inputs.of(t)
-    if old is None or old.dims != inputs.dims:
-        return materialize_invoice_fact(spark, t, store, settings, inputs=inputs)
-    changed = [d["invoice_month"] for d in inputs.months
-               if d["invoice_month"] not in old.months or old.months[d["invoice_month"]][1] != _fp_tuple(d)]
-    return materialize_invoice_fact(spark, t, store, settings, months=changed, base=old, inputs=inputs)
+    entries = _read_touched(t, touched, gen)
+    changed = [r for r in touched if r.old is None or r.path_now is None or _content(r.old) != _content(entries[r.feed, r.path])]
+    if _dimensions_differ(changed, entries):
+        return materialize_invoice_fact(spark, t, store, settings)
+
+    now = known.join(spark.createDataFrame([(r.feed, r.path) for r in touched], "feed string, path string"), ["feed", "path"], "left_anti")
+    lines = now.where(F.col("feed") == LINES).unionByName(_entry_rows(spark, [e for e in entries.values() if e["feed"] == LINES]))
+    tombs = [r.path for r in changed if r.feed == TOMBSTONES and r.path_now is not None]
+    for hit in ledger.tombstone_months(t, tombs, lines).collect() if tombs else []:
+        entries[TOMBSTONES, hit.path]["months"] = hit.hit
+    months = _affected_months(changed, entries, known)
+    for same in {(r.feed, r.path): r.old for r in touched if r.old is not None and r.path_now is not None}.values():
+        entry = entries[same.feed, same.path]
+        if _content(entry) == _content(same):  # the same rows, written again
+            entry |= {"months": same.months, "read_by": same.read_by}
+    now.unionByName(_entry_rows(spark, list(entries.values()))).coalesce(1).write.parquet(_ledger_path(store, gen))
+
+    sources = [r.path for r in lines.where(F.arrays_overlap("months", F.lit(sorted(months)))).select("path").collect()] if months else []
+    fact = build_invoice_fact(t.with_invoice_files(sources), settings)
+    redone = {None if m == UNDATED else dt.date.fromisoformat(m) for m in months}
+    kept = {m: g for m, g in old.months.items() if m not in redone}
+    new = _write_months(spark, fact.where(_in_months(redone)), store, gen) if sources else {}
+    return _publish(spark, store, gen, kept | new, fact, settings)
+
+
+def _touched_files(known: DataFrame, listed: DataFrame) -> list[Row]:
+    """Files that are new, gone or have another size or time than in the ledger, with their old entry if any."""
+    old = known.select("feed", "path", F.struct(*known.columns).alias("old"))
+    both = listed.withColumn("path_now", F.col("path")).join(old, ["feed", "path"], "full")
+    same = F.coalesce((F.col("size") == F.col("old.size")) & (F.col("modified") == F.col("old.modified")), F.lit(False))
+    return both.where(~same).collect()
+
+
+def _read_touched(t: Tables, touched: list[Row], gen: str) -> dict:
+    """New ledger entries, by feed and path, of the touched files that still exist."""
+    entries = {}
+    for feed in {r.feed for r in touched}:
+        there = [r for r in touched if r.feed == feed and r.path_now is not None]
+        read = {e.path: e.asDict() for e in ledger.read_entries(t, feed, [r.path for r in there], gen).collect()} if there else {}
+        empty = dict.fromkeys(CONTENT, 0) | {"months": [], "low": None, "high": None, "read_by": gen}
+        for r in there:
+            entries[feed, r.path] = read.get(r.path, empty) | {"feed": feed, "path": r.path, "size": r.size, "modified": r.modified}
+    return entries
+
+
+def _entry_rows(spark: SparkSession, entries: list[dict]) -> DataFrame:
+    return spark.createDataFrame([tuple(e[c] for c in ledger.COLUMNS) for e in entries], ledger.ENTRY)
+
+
+def _content(entry: Row | dict) -> tuple:
+    return tuple(entry[c] for c in CONTENT)
+
+
+def _dimensions_differ(changed: list[Row], entries: dict) -> bool:
+    """Whether a crosswalk or dimension table has other rows than before, however they are spread over files."""
+    for feed in DIMENSIONS:
+        files = [r for r in changed if r.feed == feed]
+        gone = [_content(r.old) for r in files if r.old is not None]
+        came = [_content(entries[feed, r.path]) for r in files if r.path_now is not None]
+        if any((sum(a) - sum(b)) % ledger.PRIME for a, b in zip(_columns(gone), _columns(came), strict=True)):
+            return True
+    return False
+
+
+def _columns(rows: list[tuple]) -> list[tuple]:
+    return list(zip(*rows, strict=True)) or [()] * len(CONTENT)
+
+
+def _affected_months(changed: list[Row], entries: dict, known: DataFrame) -> set[str]:
+    """Months in which changed files have rows, or had them.
+
+    A tombstone file that changes or disappears may also have hit lines that were
+    read after it, so the months of those count as well.
+    """
+    months = {m for r in changed if r.path_now is not None for m in entries[r.feed, r.path]["months"]}
+    months |= {m for r in changed if r.old is not None for m in r.old.months}
+    since = min((r.old.read_by for r in changed if r.feed == TOMBSTONES and r.old is not None), default=None)
+    if since is not None:
+        later = known.where((F.col("feed") == LINES) & (F.col("read_by") > since)).select(F.explode("months").alias("m")).distinct()
+        months |= {r.m for r in later.collect()}
+    return months
+
+
+def _in_months(months: set) -> Column:
+    dated = F.col("invoice_date").isNull() if None in months else F.lit(False)
+    for m in months - {None}:
+        dated |= (F.col("invoice_date") >= F.lit(m)) & (F.col("invoice_date") < F.add_months(F.lit(m), 1))
+    return dated
 
 
 def scan_invoice_fact(spark: SparkSession, store: str, since=None) -> DataFrame:
@@ -242,9 +229,8 @@ def scan_invoice_fact(spark: SparkSession, store: str, since=None) -> DataFrame:
     if m is None:
         raise FileNotFoundError(f"no stored invoice fact under {store}")
     base = f"{store}/data"
-    stored = [(month, gen) for month, (gen, _) in m.months.items() if gen is not None]
+    stored = [(month, gen) for month, gen in m.months.items()]
     if not stored:
-        from pyspark.sql import types as T
         return spark.createDataFrame([], T.StructType.fromJson(json.loads(m.fact_schema)))
     floor = since.replace(day=1) if since is not None else None
     keep = [(month, gen) for month, gen in stored

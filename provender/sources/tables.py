@@ -7,7 +7,7 @@ schema, so scans prune columns and push filters into Parquet.
 
 from __future__ import annotations
 
-import hashlib
+import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,18 +39,9 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{root}/{name}"
 
 
-def file_listing(spark: SparkSession, root: str, names: list[str]) -> str:
-    """A digest of path, size and time of every file of the named feeds; it changes when any of them does."""
-    found = []
-    for name in names:
-        path, fs = _fs_path(spark, table_path(spark, root, name))
-        if not fs.exists(path):
-            continue
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            f = files.next()
-            found.append(f"{name} {f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+def _escaped(path: str) -> str:
+    """A path in which no character stands for a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -89,6 +80,20 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return scan_table(self.spark, self.root, name)
 
+    def read_files(self, name: str, paths: list[str] | None) -> DataFrame:
+        """Only the named files of a feed, or all of it if ``paths`` is None."""
+        if paths is None:
+            return self.read(name)
+        if not paths:
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*[_escaped(p) for p in paths])
+
+    def with_invoice_files(self, paths: list[str]) -> Tables:
+        """The same tables, with the invoice lines of the named files only."""
+        limited = Tables(self.spark, self.root, self.snapshots_name)
+        limited.invoices = self.read_files("dc_invoice_transaction", paths)
+        return limited
+
     @cached_property
     def invoices(self) -> DataFrame:
         return self.read("dc_invoice_transaction")

@@ -136,6 +136,16 @@ def latest_sell_price(spark: SparkSession, root: str) -> DataFrame:
         "dc_number", "dc_name", "category_l4", "avgsellprice")
 
 
+def invoice_line_margin(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return pricing.invoice_line_margin(t.invoices, t.invoice_deletes, t.item_mapping, t.partners, t.prices)
+
+
+def contract_price_list(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return pricing.contract_price_list(t.prices, t.products, t.partners)
+
+
 # ---- item master -------------------------------------------------------------------------------------
 
 def parent_market(spark: SparkSession, root: str) -> DataFrame:
@@ -338,6 +348,13 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_price_quantiles(_fact(spark, root))
 
 
+def store_reach_by_span(spark: SparkSession, root: str) -> DataFrame:
+    """Stores reached per category over any span of months, from summaries kept beside the stored fact."""
+    location = _fact_store(spark, root)
+    manifest = store.refresh_invoice_fact(spark, _tables(spark, root), location)
+    return approx.store_reach_by_span(store.monthly_summary(spark, location, manifest, "category_stores", approx.monthly_store_sketches))
+
+
 def heavy_items_per_dc(spark: SparkSession, root: str) -> DataFrame:
     return approx.heavy_items_per_dc(_live(_tables(spark, root)))
 
@@ -412,6 +429,20 @@ def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
     return replenishment.replenishment_plan(t.snapshots, t.snapshot_deletes, t.item_mapping)
 
 
+def stockout_open_orders(spark: SparkSession, root: str) -> DataFrame:
+    return replenishment.stockout_open_orders(stockout_episodes(spark, root), purchase_order_slippage(spark, root))
+
+
+def manufacturer_delivery_record(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return replenishment.manufacturer_delivery_record(purchase_order_slippage(spark, root), t.item_mapping, t.products)
+
+
+def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = _order_feed(spark, root)
+    return replenishment.stock_reconciliation(t.snapshots, t.snapshot_deletes)
+
+
 def crosswalk_suggestions(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return suggestions.crosswalk_suggestions(t.invoices, t.item_mapping, t.products)

@@ -109,3 +109,33 @@ def price_outliers(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
         .where(F.abs(F.col("z")) > threshold)
     return priced.join(far, [item, "unit_price"]).select(
         "asinvoiceid", item, F.col("_p").alias("unit_price"), "median_price", "z")
+
+
+def monthly_store_sketches(fact: DataFrame, precision: int = 14) -> DataFrame:
+    """One mergeable sketch of the stores served per level-4 category and invoice month.
+
+    A precision of 14 bits keeps the standard error at 0.8% in 16 KB.
+    """
+    return fact.groupBy("category_l4", "invoice_month").agg(F.hll_sketch_agg("restaurant_number", precision).alias("stores"))
+
+
+def store_reach_by_span(sketches: DataFrame) -> DataFrame:
+    """Approximate number of distinct stores per category for every span between two of its months.
+
+    The months of a category come together in order, and from each first month on
+    one sketch takes in month after month, so no sketch is copied for each span.
+    """
+    months = sketches.where(F.col("invoice_month").isNotNull()).groupBy("category_l4").agg(
+        F.sort_array(F.collect_list(F.struct("invoice_month", "stores"))).alias("months"))
+    starts = months.select("category_l4", F.posexplode("months").alias("at", "first"), "months")
+    none = F.array().cast("array<struct<last_month:date,stores:bigint>>")
+
+    def take_in(held, month):
+        stores = F.hll_union(held["sketch"], month["stores"])
+        span = F.struct(month["invoice_month"].alias("last_month"), F.hll_sketch_estimate(stores).alias("stores"))
+        return F.struct(stores.alias("sketch"), F.array_append(held["spans"], span).alias("spans"))
+
+    later = F.slice("months", F.col("at") + 1, F.size("months"))
+    spans = F.aggregate(later, F.struct(F.col("first.stores").alias("sketch"), none.alias("spans")), take_in, lambda held: held["spans"])
+    return (starts.select("category_l4", F.col("first.invoice_month").alias("first_month"), F.explode(spans).alias("span"))
+            .select("category_l4", "first_month", "span.last_month", "span.stores"))

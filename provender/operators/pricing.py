@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from provender.config import DEFAULT, Settings
-from provender.functions.columns import exact_mean, month_start
+from provender.functions.columns import base_currency, blank_default, exact_mean, month_start
+from provender.operators.feeds import invoice_lines_latest
+from provender.operators.temporal_joins import join_latest
 
 
 def monthly_landed_cost(prices: DataFrame, products: DataFrame) -> DataFrame:
@@ -179,3 +181,43 @@ def latest_invoice_day_prices(fact: DataFrame, settings: Settings = DEFAULT) ->
         .otherwise(F.try_divide(F.col("_cost").cast("double"), F.col("_qty").cast("double")))
         .alias("avgsellprice"),
     )
+
+
+def contract_price_list(prices: DataFrame, products: DataFrame, partners: DataFrame) -> DataFrame:
+    """Every contract price with the names of its buyer, seller and manufacturer; each distinct row once.
+
+    One list of partner names serves all three roles. Prices stay without a
+    match, and a partner with two names gives a row for each.
+    """
+    names = partners.select("trading_partner_number", "trading_partner_name").distinct()
+    made_by = products.select(F.col("product_number").alias("_product"), "manufacturer_number").distinct()
+    listed = prices.join(made_by, F.col("product_number") == F.col("_product"), "left")
+    for role, number in (("buyer", "procurer_number"), ("seller", "seller_number"), ("manufacturer", "manufacturer_number")):
+        of_role = names.toDF(f"_{role}", f"{role}_name")
+        listed = listed.join(of_role, F.col(number) == F.col(f"_{role}"), "left")
+    return listed.select("procurer_number", "buyer_name", "seller_number", "seller_name", "product_number", "manufacturer_number",
+                         "manufacturer_name", "currency", "start_date", "landed_cost_total", "delivered_price").distinct()
+
+
+def invoice_line_margin(invoices: DataFrame, deletes: DataFrame, item_mapping: DataFrame, partners: DataFrame, prices: DataFrame,
+                        max_age_days: int = 90, settings: Settings = DEFAULT) -> DataFrame:
+    """Margin of each current invoice line over the latest contract price in force on its date.
+
+    A price counts for its buying DC, product and the DC's currency, for at most
+    ``max_age_days`` days; several on one day are averaged. Lines without one stay,
+    with NULL in its place.
+    """
+    lines = invoice_lines_latest(
+        invoices.select("asinvoiceid", "asdcitemid", "invoice_date", "delivered_quantity", "delivered_cost", "loaded_at"), deletes)
+    named = item_mapping.select("asdcitemid", blank_default(F.col("extid"), settings.placeholder).alias("product_number"),
+                                blank_default(F.col("dcextid"), settings.placeholder).alias("dc_number")).distinct()
+    canadian = partners.where(F.col("shipping_country") == settings.canada).select(F.col("trading_partner_number").alias("dc_number"), "shipping_country").distinct()
+    sold = (lines.join(named, "asdcitemid").join(canadian, "dc_number", "left")
+            .withColumn("currency", base_currency(F.col("shipping_country"), settings)))
+    per_day = (prices.where(F.col("delivered_price").isNotNull())
+               .groupBy(F.col("procurer_number").alias("dc_number"), "product_number", F.upper("currency").alias("currency"), F.col("start_date").alias("price_date"))
+               .agg(exact_mean(F.col("delivered_price")).alias("contract_price")))
+    value = F.col("contract_price") * F.col("delivered_quantity").cast("double")
+    return join_latest(sold, per_day, ["dc_number", "product_number", "currency"], "invoice_date", "price_date", max_age_days).select(
+        "asinvoiceid", "product_number", "dc_number", "invoice_date", "currency", "price_date", "contract_price",
+        value.alias("contract_value"), (F.col("delivered_cost").cast("double") - value).alias("margin"))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from provender.config import DEFAULT, Settings
-from provender.functions.columns import blank_default
+from provender.functions.columns import blank_default, month_start, week_start
+from provender.operators.temporal_joins import join_overlapping
 
 SALES = [f"week_{n}_sales" for n in range(1, 14)]
 
@@ -119,3 +120,51 @@ def replenishment_plan(snapshots: DataFrame, deletes: DataFrame, item_mapping: D
     return current.join(named, "asdcitemid").select(
         "asdcitemid", "product_number", "trading_partner_number", "last_reported", "balance", "on_order",
         "weekly_demand", F.greatest(needed, F.lit(0.0)).alias("order_quantity"))
+
+
+def stockout_open_orders(episodes: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each stock-out with the purchase orders of its item that were open during it, one row without an order if none was.
+
+    ``overdue`` tells whether an order had first been promised for the day the
+    stock-out began, or earlier.
+    """
+    listed = orders.select("asdcitemid", "po_number", "first_seen", "last_seen", "first_dlv_date")
+    out = episodes.select("asdcitemid", "start_date", "last_out_date")
+    pairs = join_overlapping(out, listed, "asdcitemid", ("start_date", "last_out_date"), ("first_seen", "last_seen"))
+    return (out.join(pairs.drop("last_out_date", "first_seen", "last_seen"), ["asdcitemid", "start_date"], "left")
+            .select("asdcitemid", "start_date", "last_out_date", "po_number", "shared_days", "first_dlv_date",
+                    (F.col("first_dlv_date") <= F.col("start_date")).alias("overdue")))
+
+
+def manufacturer_delivery_record(orders: DataFrame, item_mapping: DataFrame, products: DataFrame) -> DataFrame:
+    """Per manufacturer and month of first promised delivery: orders, and how many came later or smaller.
+
+    An order counts once for each manufacturer of its item's products, and under
+    NULL if none is known.
+    """
+    makers = (item_mapping.select("asdcitemid", F.col("extid").alias("product_number")).join(products, "product_number")
+              .select("asdcitemid", "manufacturer_number").where(F.col("manufacturer_number").isNotNull()).distinct())
+    return (orders.join(makers, "asdcitemid", "left").groupBy("manufacturer_number", month_start(F.col("first_dlv_date")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.count(F.when(F.col("slip_days") > 0, 1)).alias("late_orders"),
+                 F.count(F.when(F.col("last_quantity") < F.col("first_quantity"), 1)).alias("reduced_orders"),
+                 F.avg("slip_days").alias("mean_slip_days")))
+
+
+def stock_reconciliation(snapshots: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Weekly stock account per DC item: what opening stock, receipts and sales leave unexplained of the closing stock.
+
+    A week runs from Sunday and needs two days with stock, receipts and reported
+    sales (0 means not reported). Receipts and sales are to date in the week, so
+    their last figures less their first ones are those between the two days.
+    """
+    figures = {"stock": "total_on_hand_qty", "received": "total_rcvd_wtd", "sold": "total_wtd_sales_qty"}
+    known = _live(snapshots, deletes).dropna(subset=list(figures.values())).where("total_wtd_sales_qty != 0")
+    days = known.groupBy("asdcitemid", "inventory_date").agg(
+        F.max_by(F.struct(*[F.col(c).alias(n) for n, c in figures.items()]), F.struct("loaded_at", -F.col("asdcinventoryid"))).alias("v"))
+    weeks = days.groupBy("asdcitemid", week_start(F.col("inventory_date")).alias("week_start_date")).agg(
+        F.min("inventory_date").alias("first_date"), F.max("inventory_date").alias("last_date"),
+        F.min_by("v", "inventory_date").alias("a"), F.max_by("v", "inventory_date").alias("b")).where("first_date < last_date")
+    moved = weeks.select("asdcitemid", "week_start_date", "first_date", "last_date", F.col("a.stock").alias("opening"), F.col("b.stock").alias("closing"),
+                         *[(F.col(f"b.{c}") - F.col(f"a.{c}")).cast("decimal(22,4)").alias(c) for c in ("received", "sold")])
+    left = F.col("closing") - (F.col("opening") + F.col("received") - F.col("sold"))
+    return moved.withColumn("unexplained", left.cast("decimal(22,4)"))

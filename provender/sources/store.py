@@ -5,6 +5,7 @@ Layout under the store folder::
     data/gen=<g>/invoice_month=<m>/part-*.parquet   # fact rows written by generation g
     files/gen=<g>/part-*.parquet                    # the ledger of input files, as of generation g
     manifest/gen=<g>/part-*.parquet                 # which generation holds each month
+    <summary>/gen=<g>/run=<r>/part-*.parquet        # summaries of generation g's months
 
 A build or refresh writes the months it recomputes into a new generation, then
 the ledger and at last a new manifest; readers use the latest manifest only.
@@ -23,6 +24,7 @@ import datetime as dt
 import json
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -231,7 +233,7 @@ def scan_invoice_fact(spark: SparkSession, store: str, since=None) -> DataFrame:
     base = f"{store}/data"
     stored = [(month, gen) for month, gen in m.months.items()]
     if not stored:
-        return spark.createDataFrame([], T.StructType.fromJson(json.loads(m.fact_schema)))
+        return _no_rows(spark, m)
     floor = since.replace(day=1) if since is not None else None
     keep = [(month, gen) for month, gen in stored
             if floor is None or (month is not None and month >= floor)]
@@ -244,6 +246,33 @@ def scan_invoice_fact(spark: SparkSession, store: str, since=None) -> DataFrame:
     return invoice_fact_columns(df)
 
 
+def monthly_summary(spark: SparkSession, store: str, manifest: Manifest, name: str,
+                    summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``summarise`` makes of the stored fact, month by month, kept beside the fact.
+
+    The result of ``summarise`` has a row or more per ``invoice_month``. Each
+    generation of the fact is summarised once; later calls read the summaries
+    of the months as they stand, not the lines.
+    """
+    parts = []
+    for gen in sorted(set(manifest.months.values())):
+        base = f"{store}/{name}/gen={gen}"
+        runs = [r for r in _child_values(spark, base, "run=") if path_exists(spark, f"{base}/run={r}/_SUCCESS")]
+        if not runs:
+            runs = [uuid.uuid4().hex]
+            summarise(spark.read.parquet(f"{store}/data/gen={gen}")).write.parquet(f"{base}/run={runs[0]}")
+        months = [m for m, g in manifest.months.items() if g == gen]
+        held = F.col("invoice_month").isin([m for m in months if m is not None])
+        parts.append(spark.read.parquet(f"{base}/run={runs[0]}").where(held | F.col("invoice_month").isNull() if None in months else held))
+    return reduce(DataFrame.union, parts) if parts else summarise(_no_rows(spark, manifest, "invoice_month date"))
+
+
+def _no_rows(spark: SparkSession, manifest: Manifest, more: str = "") -> DataFrame:
+    """An empty fact."""
+    schema = T.StructType.fromJson(json.loads(manifest.fact_schema))
+    return spark.createDataFrame([], T.StructType(schema.fields + (T._parse_datatype_string(more).fields if more else [])))
+
+
 def _partition_name(month) -> str:
     return "__HIVE_DEFAULT_PARTITION__" if month is None else month.isoformat()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from provender import jobs
@@ -160,3 +161,23 @@ def test_sample_depends_on_rows_and_seed_only(spark):
     assert sorted(one) == sorted(many) and sorted(one) != sorted(sample_by_group(df, "g", 0.1, seed=8).collect())
     assert [sum(r["g"] == g for r in one) for g in "ab"] == [300, 1]
     assert 60 <= sum(r["v"] == 0 for r in one) <= 140
+
+
+@pytest.mark.parametrize("root", ["sf0.001", "sf0.01", "odd"])
+def test_store_reach_is_close_for_every_span(spark, root):
+    fact = jobs.invoice_fact(spark, data_root(root)).where("invoice_date IS NOT NULL")
+    pairs = fact.select("category_l4", F.trunc("invoice_date", "month").alias("month"), "restaurant_number").distinct().collect()
+    by_month = {}
+    for category, month, store in pairs:
+        by_month.setdefault(category, {}).setdefault(month, set()).add(store)
+    exact = {(c, a, b): len(set().union(*(s for m, s in months.items() if a <= m <= b)))
+             for c, months in by_month.items() for a in months for b in months if a <= b}
+    found = {(r.category_l4, r.first_month, r.last_month): r.stores for r in jobs.store_reach_by_span(spark, data_root(root)).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[k] - n) <= max(1, 0.05 * n) for k, n in exact.items())
+
+
+def test_store_reach_reads_stored_summaries_not_lines(spark):
+    jobs.store_reach_by_span(spark, data_root("sf0.001")).count()
+    files = jobs.store_reach_by_span(spark, data_root("sf0.001")).inputFiles()
+    assert files and all("/category_stores/" in f for f in files)

@@ -204,6 +204,13 @@ def carry_forward_days(spark: SparkSession, root: str) -> DataFrame:
     return carry_forward(live, calendar_dates(t.snapshots), DEFAULT.lookback_days)
 
 
+def carry_forward_stored(spark: SparkSession, root: str) -> DataFrame:
+    """The same days as ``carry_forward_days``, stored; only days that new, late or deleted snapshots affect are recomputed."""
+    location = job_dir(spark, "carried_days", root)
+    manifest = store.refresh_carried_days(spark, _tables(spark, root), location)
+    return store.scan_parts(spark, location, manifest, "day")
+
+
 def carried_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return daily.carried_rows(_tables(spark, root)).select(
         "inventory_date", "trading_partner_number", "product_number", "last_reported", "asdcinventoryid",

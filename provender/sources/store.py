@@ -1,21 +1,21 @@
-"""The stored invoice fact: an append-only, month-partitioned materialized view.
+"""Stored results that are kept up to date part by part: the invoice fact and the carried days.
 
-Layout under the store folder::
+Layout under a result's folder::
 
-    data/gen=<g>/invoice_month=<m>/part-*.parquet   # fact rows written by generation g
+    data/gen=<g>/<part column>=<p>/part-*.parquet   # parts written by generation g
     files/gen=<g>/part-*.parquet                    # the ledger of input files, as of generation g
-    manifest/gen=<g>/part-*.parquet                 # which generation holds each month
-    <summary>/gen=<g>/run=<r>/part-*.parquet        # summaries of generation g's months
+    manifest/gen=<g>/part-*.parquet                 # which generation holds each part
+    <summary>/gen=<g>/run=<r>/part-*.parquet        # summaries of generation g's parts
 
-A build or refresh writes the months it recomputes into a new generation, then
-the ledger and at last a new manifest; readers use the latest manifest only.
-Nothing is deleted or overwritten, so a job that dies halfway leaves the previous
-manifest, and with it the previous fact, intact.
+A build or refresh writes the ledger and the parts it recomputes into a new
+generation and then a new manifest; readers use the latest manifest only. Nothing
+is deleted or overwritten, so a job that dies halfway leaves the previous
+manifest, and with it the previous result, intact.
 
 A refresh reads the input files that are new or were written again, and
-recomputes the months that changed ones have, or had, a part in. A change in the
-rows of a crosswalk or dimension table, in the settings or in the plan can touch
-every month and triggers a rebuild.
+recomputes the parts that changed ones have, or had, rows in. A change in the rows
+of a crosswalk or dimension table, in the settings or in the plan can touch every
+part and triggers a rebuild.
 """
 
 from __future__ import annotations
@@ -28,26 +28,30 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from provender.config import DEFAULT, Settings
+from provender.operators.feeds import live_snapshots
+from provender.operators.temporal import carry_forward
 from provender.plans.invoice_fact import PLAN_VERSION, build_invoice_fact, invoice_fact_columns
 from provender.sources import ledger
-from provender.sources.ledger import LINES, PRICES, TOMBSTONES, UNDATED
+from provender.sources.ledger import UNDATED, Feeds
 from provender.sources.tables import Tables, is_directory, path_exists
 
-DIMENSIONS = ["dc_customer_mapping", "dc_item_mapping", "restaurant_details", "product_details",
-              "trading_partner_details"]
-INPUTS = [*DIMENSIONS, LINES, TOMBSTONES, PRICES]
-CONTENT = ("rows", "hash_a", "hash_b")
-MANIFEST = "invoice_month date, data_gen string, fact_schema string, built_by string"
+FACT_FEEDS = Feeds(
+    dates={"dc_invoice_transaction": "invoice_date", "contract_pricing_ew": "start_date"},
+    facts="dc_invoice_transaction", tombstones="dc_invoice_delete", id="asinvoiceid",
+    dimensions=("dc_customer_mapping", "dc_item_mapping", "restaurant_details", "product_details", "trading_partner_details"))
+DAY_FEEDS = Feeds(dates={"dc_inventory": "inventory_date"}, facts="dc_inventory", tombstones="dc_inventory_delete",
+                  id="asdcinventoryid", dimensions=("dc_item_mapping",), grain="day")
+MANIFEST = "part date, data_gen string, schema string, built_by string"
 
 
 @dataclass
 class Manifest:
     gen: str
-    months: dict  # invoice_month -> the generation that holds its rows
-    fact_schema: str
+    parts: dict  # a part's first day (None for undated rows) -> the generation that holds its rows
+    schema: str
     built_by: str  # settings and plan version
 
 
@@ -65,11 +69,10 @@ def read_manifest(spark: SparkSession, store: str) -> Manifest | None:
     if not gens:
         return None
     df = spark.read.parquet(f"{store}/manifest/gen={gens[-1]}")
-    if "built_by" not in df.columns:
+    if df.columns != [c.split()[0] for c in MANIFEST.split(", ")]:
         return None
     rows = df.collect()
-    months = {r.invoice_month: r.data_gen for r in rows if r.data_gen is not None}
-    return Manifest(gens[-1], months, rows[0].fact_schema, rows[0].built_by)
+    return Manifest(gens[-1], {r.part: r.data_gen for r in rows if r.data_gen is not None}, rows[0].schema, rows[0].built_by)
 
 
 def _child_values(spark: SparkSession, parent: str, prefix: str) -> list[str]:
@@ -83,135 +86,74 @@ def _child_values(spark: SparkSession, parent: str, prefix: str) -> list[str]:
             if st.isDirectory() and st.getPath().getName().startswith(prefix)]
 
 
-def _write_months(spark: SparkSession, fact: DataFrame, store: str, gen: str) -> dict:
-    """Writes the fact's months under a new generation; returns the months that got rows."""
+def _write_parts(spark: SparkSession, rows: DataFrame, store: str, gen: str, column: str) -> dict:
+    """Writes rows under a new generation, by part; returns the parts that got any."""
     target = f"{store}/data/gen={gen}"
-    fact = fact.hint("rebalance", "invoice_month")  # few files per month, and large months split
-    fact.write.mode("errorifexists").partitionBy("invoice_month").parquet(target)
-    names = _child_values(spark, target, "invoice_month=")
+    rows = rows.hint("rebalance", column)  # few files per part, and large parts split
+    rows.write.mode("errorifexists").partitionBy(column).parquet(target)
+    names = _child_values(spark, target, f"{column}=")
     return {None if n == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(n): gen for n in names}
 
 
-def _publish(spark: SparkSession, store: str, gen: str, months: dict, fact: DataFrame, settings: Settings) -> Manifest:
+def _publish(spark: SparkSession, store: str, gen: str, parts: dict, rows: DataFrame, settings: Settings) -> Manifest:
     """Writes the manifest, which makes the new state visible."""
-    schema, built_by = invoice_fact_columns(fact).schema.json(), _built_by(settings)
-    rows = [(m, g, schema, built_by) for m, g in months.items()] or [(None, None, schema, built_by)]
-    spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("errorifexists").parquet(f"{store}/manifest/gen={gen}")
-    return Manifest(gen, months, schema, built_by)
+    schema, built_by = rows.schema.json(), _built_by(settings)
+    entries = [(p, g, schema, built_by) for p, g in parts.items()] or [(None, None, schema, built_by)]
+    spark.createDataFrame(entries, MANIFEST).coalesce(1).write.mode("errorifexists").parquet(f"{store}/manifest/gen={gen}")
+    return Manifest(gen, parts, schema, built_by)
 
 
-def _ledger_path(store: str, gen: str) -> str:
-    return f"{store}/files/gen={gen}"
+def _build(t: Tables, store: str, feeds: Feeds, column: str, settings: Settings, rows: DataFrame) -> Manifest:
+    """Store all parts as a new generation.
 
-
-def materialize_invoice_fact(spark: SparkSession, t: Tables, store: str, settings: Settings = DEFAULT) -> Manifest:
-    """Build all months of the fact into a new generation and publish it.
-
-    The ledger is written before the fact is built, so that the next refresh
+    The ledger is written before the rows are computed, so that the next refresh
     sees a file that changes in between.
     """
     gen = _new_generation()
-    listed = ledger.list_files(spark, t.root, INPUTS)
-    present = {r.feed for r in listed.select("feed").distinct().collect()}
-    content = reduce(DataFrame.union, [ledger.read_entries(t, feed, None, gen) for feed in INPUTS if feed in present])
-    hits = ledger.tombstone_months(t, None, None)
-    months = F.coalesce(F.when(F.col("feed") == TOMBSTONES, F.col("hit")), F.col("months"), F.array())
-    (listed.join(content, ["feed", "path"], "left").join(hits, "path", "left").withColumn("months", months)
-     .na.fill(0, list(CONTENT)).na.fill(gen, ["read_by"]).select(*ledger.COLUMNS).write.parquet(_ledger_path(store, gen)))
-    fact = build_invoice_fact(t, settings)
-    return _publish(spark, store, gen, _write_months(spark, fact, store, gen), fact, settings)
+    ledger.new_ledger(t, feeds, gen).write.parquet(f"{store}/files/gen={gen}")
+    return _publish(t.spark, store, gen, _write_parts(t.spark, rows, store, gen, column), rows, settings)
 
 
-def refresh_invoice_fact(spark: SparkSession, t: Tables, store: str, settings: Settings = DEFAULT) -> Manifest:
-    """Bring the stored fact up to date, recomputing only months that changed files have, or had, a part in."""
-    old = read_manifest(spark, store)
+def _refresh(t: Tables, store: str, feeds: Feeds, column: str, settings: Settings,
+             recompute: Callable[[ledger.Changes | None], tuple[set, DataFrame]]) -> Manifest:
+    """Bring a stored result up to date.
+
+    ``recompute`` returns the parts to replace and their rows; without changes to go by, all of them.
+    """
+    spark, old = t.spark, read_manifest(t.spark, store)
     if old is None or old.built_by != _built_by(settings):
-        return materialize_invoice_fact(spark, t, store, settings)
-    known, gen = spark.read.parquet(_ledger_path(store, old.gen)), _new_generation()
-    touched = _touched_files(known, ledger.list_files(spark, t.root, INPUTS))
-    if not touched:
+        return _build(t, store, feeds, column, settings, recompute(None)[1])
+    gen = _new_generation()
+    changes = ledger.compare(t, feeds, spark.read.parquet(f"{store}/files/gen={old.gen}"), gen)
+    if changes is None:
         return old
-    entries = _read_touched(t, touched, gen)
-    changed = [r for r in touched if r.old is None or r.path_now is None or _content(r.old) != _content(entries[r.feed, r.path])]
-    if _dimensions_differ(changed, entries):
-        return materialize_invoice_fact(spark, t, store, settings)
-
-    now = known.join(spark.createDataFrame([(r.feed, r.path) for r in touched], "feed string, path string"), ["feed", "path"], "left_anti")
-    lines = now.where(F.col("feed") == LINES).unionByName(_entry_rows(spark, [e for e in entries.values() if e["feed"] == LINES]))
-    tombs = [r.path for r in changed if r.feed == TOMBSTONES and r.path_now is not None]
-    for hit in ledger.tombstone_months(t, tombs, lines).collect() if tombs else []:
-        entries[TOMBSTONES, hit.path]["months"] = hit.hit
-    months = _affected_months(changed, entries, known)
-    for same in {(r.feed, r.path): r.old for r in touched if r.old is not None and r.path_now is not None}.values():
-        entry = entries[same.feed, same.path]
-        if _content(entry) == _content(same):  # the same rows, written again
-            entry |= {"months": same.months, "read_by": same.read_by}
-    now.unionByName(_entry_rows(spark, list(entries.values()))).coalesce(1).write.parquet(_ledger_path(store, gen))
-
-    sources = [r.path for r in lines.where(F.arrays_overlap("months", F.lit(sorted(months)))).select("path").collect()] if months else []
-    fact = build_invoice_fact(t.with_invoice_files(sources), settings)
-    redone = {None if m == UNDATED else dt.date.fromisoformat(m) for m in months}
-    kept = {m: g for m, g in old.months.items() if m not in redone}
-    new = _write_months(spark, fact.where(_in_months(redone)), store, gen) if sources else {}
-    return _publish(spark, store, gen, kept | new, fact, settings)
-
-
-def _touched_files(known: DataFrame, listed: DataFrame) -> list[Row]:
-    """Files that are new, gone or have another size or time than in the ledger, with their old entry if any."""
-    old = known.select("feed", "path", F.struct(*known.columns).alias("old"))
-    both = listed.withColumn("path_now", F.col("path")).join(old, ["feed", "path"], "full")
-    same = F.coalesce((F.col("size") == F.col("old.size")) & (F.col("modified") == F.col("old.modified")), F.lit(False))
-    return both.where(~same).collect()
-
-
-def _read_touched(t: Tables, touched: list[Row], gen: str) -> dict:
-    """New ledger entries, by feed and path, of the touched files that still exist."""
-    entries = {}
-    for feed in {r.feed for r in touched}:
-        there = [r for r in touched if r.feed == feed and r.path_now is not None]
-        read = {e.path: e.asDict() for e in ledger.read_entries(t, feed, [r.path for r in there], gen).collect()} if there else {}
-        empty = dict.fromkeys(CONTENT, 0) | {"months": [], "low": None, "high": None, "read_by": gen}
-        for r in there:
-            entries[feed, r.path] = read.get(r.path, empty) | {"feed": feed, "path": r.path, "size": r.size, "modified": r.modified}
-    return entries
-
-
-def _entry_rows(spark: SparkSession, entries: list[dict]) -> DataFrame:
-    return spark.createDataFrame([tuple(e[c] for c in ledger.COLUMNS) for e in entries], ledger.ENTRY)
-
-
-def _content(entry: Row | dict) -> tuple:
-    return tuple(entry[c] for c in CONTENT)
-
-
-def _dimensions_differ(changed: list[Row], entries: dict) -> bool:
-    """Whether a crosswalk or dimension table has other rows than before, however they are spread over files."""
-    for feed in DIMENSIONS:
-        files = [r for r in changed if r.feed == feed]
-        gone = [_content(r.old) for r in files if r.old is not None]
-        came = [_content(entries[feed, r.path]) for r in files if r.path_now is not None]
-        if any((sum(a) - sum(b)) % ledger.PRIME for a, b in zip(_columns(gone), _columns(came), strict=True)):
-            return True
-    return False
-
-
-def _columns(rows: list[tuple]) -> list[tuple]:
-    return list(zip(*rows, strict=True)) or [()] * len(CONTENT)
-
-
-def _affected_months(changed: list[Row], entries: dict, known: DataFrame) -> set[str]:
-    """Months in which changed files have rows, or had them.
-
-    A tombstone file that changes or disappears may also have hit lines that were
-    read after it, so the months of those count as well.
-    """
-    months = {m for r in changed if r.path_now is not None for m in entries[r.feed, r.path]["months"]}
-    months |= {m for r in changed if r.old is not None for m in r.old.months}
-    since = min((r.old.read_by for r in changed if r.feed == TOMBSTONES and r.old is not None), default=None)
-    if since is not None:
-        later = known.where((F.col("feed") == LINES) & (F.col("read_by") > since)).select(F.explode("months").alias("m")).distinct()
-        months |= {r.m for r in later.collect()}
-    return months
+    if changes.rebuild:
+        return _build(t, store, feeds, column, settings, recompute(None)[1])
+    changes.files.write.parquet(f"{store}/files/gen={gen}")
+    redone, rows = recompute(changes)
+    new = _write_parts(spark, rows, store, gen, column) if redone else {}
+    return _publish(spark, store, gen, {p: g for p, g in old.parts.items() if p not in redone} | new, rows, settings)
+
+
+def _first_days(parts: set[str]) -> set[dt.date | None]:
+    return {None if p == UNDATED else dt.date.fromisoformat(p) for p in parts}
+
+
+def materialize_invoice_fact(spark: SparkSession, t: Tables, store: str, settings: Settings = DEFAULT) -> Manifest:
+    """Build all months of the fact into a new generation and publish it."""
+    return _build(t, store, FACT_FEEDS, "invoice_month", settings, build_invoice_fact(t, settings))
+
+
+def refresh_invoice_fact(spark: SparkSession, t: Tables, store: str, settings: Settings = DEFAULT) -> Manifest:
+    """Bring the stored fact up to date, recomputing only months that changed files have, or had, rows in."""
+    def recompute(changes: ledger.Changes | None) -> tuple[set, DataFrame]:
+        if changes is None:
+            return set(), build_invoice_fact(t, settings)
+        months = _first_days(changes.parts)
+        lines = ledger.files_with(changes.files, FACT_FEEDS.facts, changes.parts)
+        return months, build_invoice_fact(t.with_files(FACT_FEEDS.facts, lines), settings).where(_in_months(months))
+
+    return _refresh(t, store, FACT_FEEDS, "invoice_month", settings, recompute)
 
 
 def _in_months(months: set) -> Column:
@@ -221,29 +163,48 @@ def _in_months(months: set) -> Column:
     return dated
 
 
-def scan_invoice_fact(spark: SparkSession, store: str, since=None) -> DataFrame:
-    """Read the stored fact (63 columns) from its latest manifest, optionally from ``since`` on.
+def refresh_carried_days(spark: SparkSession, t: Tables, store: str, settings: Settings = DEFAULT) -> Manifest:
+    """Bring the stored carry-forward up to date.
 
-    Months before ``since`` are pruned at listing time; the date filter then
-    trims the first month.
+    A snapshot stands for its own day and the look-back after it, so a late or
+    deleted one changes these days only. They are recomputed from the snapshot
+    files that have rows in the look-back before them.
     """
+    ahead = range(settings.lookback_days + 1)
+
+    def recompute(changes: ledger.Changes | None) -> tuple[set, DataFrame]:
+        if changes is None:
+            days, source = None, t
+        else:
+            days = {d + dt.timedelta(i) for d in _first_days(changes.parts) - {None} for i in ahead}
+            needed = {(d - dt.timedelta(i)).isoformat() for d in days for i in ahead}
+            source = t.with_files(DAY_FEEDS.facts, ledger.files_with(changes.files, DAY_FEEDS.facts, needed))
+        calendar = source.snapshots.select("inventory_date").dropna().distinct()
+        if days is not None:
+            calendar = calendar.where(F.col("inventory_date").isin(sorted(days)))
+        live = live_snapshots(source.snapshots, source.item_mapping, source.snapshot_deletes, settings)
+        return days or set(), carry_forward(live, calendar, settings.lookback_days).withColumn("day", F.col("inventory_date"))
+
+    return _refresh(t, store, DAY_FEEDS, "day", settings, recompute)
+
+
+def scan_parts(spark: SparkSession, store: str, manifest: Manifest, column: str, since: dt.date | None = None) -> DataFrame:
+    """The stored rows of all parts, or of those from ``since`` on; other parts are not even listed."""
+    held = {p: g for p, g in manifest.parts.items() if since is None or (p is not None and p >= since)}
+    if not held:
+        return _no_rows(spark, manifest).drop(column)
+    base = f"{store}/data"
+    paths = [f"{base}/gen={gen}/{column}={_partition_name(part)}" for part, gen in held.items()]
+    return spark.read.schema(T.StructType.fromJson(json.loads(manifest.schema))).option("basePath", base).parquet(*paths).drop("gen", column)
+
+
+def scan_invoice_fact(spark: SparkSession, store: str, since=None) -> DataFrame:
+    """Read the stored fact (63 columns) from its latest manifest, optionally from ``since`` on."""
     m = read_manifest(spark, store)
     if m is None:
         raise FileNotFoundError(f"no stored invoice fact under {store}")
-    base = f"{store}/data"
-    stored = [(month, gen) for month, gen in m.months.items()]
-    if not stored:
-        return _no_rows(spark, m)
-    floor = since.replace(day=1) if since is not None else None
-    keep = [(month, gen) for month, gen in stored
-            if floor is None or (month is not None and month >= floor)]
-    paths = [f"{base}/gen={gen}/invoice_month={_partition_name(month)}" for month, gen in (keep or stored[:1])]
-    df = spark.read.option("basePath", base).parquet(*paths).drop("gen")
-    if not keep:
-        df = df.where(F.lit(False))
-    elif since is not None:
-        df = df.where(F.col("invoice_date") >= F.lit(since))
-    return invoice_fact_columns(df)
+    fact = scan_parts(spark, store, m, "invoice_month", since.replace(day=1) if since else None)
+    return invoice_fact_columns(fact if since is None else fact.where(F.col("invoice_date") >= F.lit(since)))
 
 
 def monthly_summary(spark: SparkSession, store: str, manifest: Manifest, name: str,
@@ -255,22 +216,20 @@ def monthly_summary(spark: SparkSession, store: str, manifest: Manifest, name: s
     of the months as they stand, not the lines.
     """
     parts = []
-    for gen in sorted(set(manifest.months.values())):
+    for gen in sorted(set(manifest.parts.values())):
         base = f"{store}/{name}/gen={gen}"
         runs = [r for r in _child_values(spark, base, "run=") if path_exists(spark, f"{base}/run={r}/_SUCCESS")]
         if not runs:
             runs = [uuid.uuid4().hex]
             summarise(spark.read.parquet(f"{store}/data/gen={gen}")).write.parquet(f"{base}/run={runs[0]}")
-        months = [m for m, g in manifest.months.items() if g == gen]
+        months = [m for m, g in manifest.parts.items() if g == gen]
         held = F.col("invoice_month").isin([m for m in months if m is not None])
         parts.append(spark.read.parquet(f"{base}/run={runs[0]}").where(held | F.col("invoice_month").isNull() if None in months else held))
-    return reduce(DataFrame.union, parts) if parts else summarise(_no_rows(spark, manifest, "invoice_month date"))
+    return reduce(DataFrame.union, parts) if parts else summarise(_no_rows(spark, manifest))
 
 
-def _no_rows(spark: SparkSession, manifest: Manifest, more: str = "") -> DataFrame:
-    """An empty fact."""
-    schema = T.StructType.fromJson(json.loads(manifest.fact_schema))
-    return spark.createDataFrame([], T.StructType(schema.fields + (T._parse_datatype_string(more).fields if more else [])))
+def _no_rows(spark: SparkSession, manifest: Manifest) -> DataFrame:
+    return spark.createDataFrame([], T.StructType.fromJson(json.loads(manifest.schema)))
 
 
 def _partition_name(month) -> str:

@@ -88,10 +88,11 @@ class Tables:
             return self.spark.createDataFrame([], SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(*[_escaped(p) for p in paths])
 
-    def with_invoice_files(self, paths: list[str]) -> Tables:
-        """The same tables, with the invoice lines of the named files only."""
+    def with_files(self, name: str, paths: list[str]) -> Tables:
+        """The same tables, with the rows of the named files only in one feed."""
         limited = Tables(self.spark, self.root, self.snapshots_name)
-        limited.invoices = self.read_files("dc_invoice_transaction", paths)
+        held, plain = self.read_files(name, paths), limited.read
+        limited.read = lambda feed: held if feed == name else plain(feed)
         return limited
 
     @cached_property

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 from dataclasses import replace
@@ -41,9 +42,9 @@ def test_refresh_recomputes_changed_months_only_and_equals_rebuild(spark):
     assert rows_of(refreshed.collect()) == rows_of(rebuilt.collect())
 
     after = store.read_manifest(spark, location)
-    kept = [m for m, gen in after.months.items() if gen == first.months.get(m)]
-    redone = [m for m, gen in after.months.items() if gen == after.gen]
-    assert redone and set(kept).isdisjoint(redone) and len(kept) + len(redone) == len(after.months)
+    kept = [m for m, gen in after.parts.items() if gen == first.parts.get(m)]
+    redone = [m for m, gen in after.parts.items() if gen == after.gen]
+    assert redone and set(kept).isdisjoint(redone) and len(kept) + len(redone) == len(after.parts)
 
 
 def test_item_master_reads_the_stored_fact(spark):
@@ -121,7 +122,7 @@ def test_refresh_survives_inputs_that_change_no_month(spark, stored):
     price.coalesce(1).write.mode("append").parquet(f"{root}/contract_pricing_ew")
     assert_refresh_equals_rebuild(spark, root)
     after = store.read_manifest(spark, location)
-    assert after.gen != before.gen and after.months == before.months
+    assert after.gen != before.gen and after.parts == before.parts
     assert store.refresh_invoice_fact(spark, Tables(spark, root), location).gen == after.gen
 
 
@@ -162,3 +163,29 @@ def test_refresh_with_other_settings_builds_anew(spark, stored):
     store.refresh_invoice_fact(spark, Tables(spark, root), location, settings)
     orders = {r[0] for r in store.scan_invoice_fact(spark, location).select("po_number").distinct().collect()}
     assert "NO ORDER" in orders and DEFAULT.po_placeholder not in orders
+
+
+def test_carried_days_follow_late_and_deleted_snapshots(spark):
+    src = data_root("sf0.001")
+    root = copy_as_folders(src, {"dc_inventory": 5, "dc_inventory_delete": 4}, keep={"dc_inventory": 4, "dc_inventory_delete": 3})
+    location = job_dir(spark, "carried_days", root)
+
+    def assert_current():
+        assert rows_of(jobs.carry_forward_stored(spark, root).collect()) == rows_of(jobs.carry_forward_days(spark, root).collect())
+        return store.read_manifest(spark, location)
+
+    first = assert_current()
+    late = Tables(spark, root).snapshots.where("inventory_date = '2024-05-14'").limit(1).withColumn("asdcinventoryid", F.lit(-1).cast("long"))
+    late.withColumn("inventory_date", F.lit("2024-05-15").cast("date")).coalesce(1).write.mode("append").parquet(f"{root}/dc_inventory")
+    after = assert_current()
+    redone = {day for day, gen in after.parts.items() if gen == after.gen}
+    assert redone and redone <= {dt.date(2024, 5, 15) + dt.timedelta(i) for i in range(11)} and after.parts.keys() >= first.parts.keys()
+
+    add_parts(src, root, "dc_inventory", 5, [4])
+    add_parts(src, root, "dc_inventory_delete", 4, [3])
+    assert_current()
+    read_again(f"{root}/dc_inventory_delete/part-00001.parquet", lambda rows: rows.slice(3))
+    Path(root, "dc_inventory", "part-00002.parquet").unlink()
+    assert_current()
+    read_again(f"{root}/dc_item_mapping/part-00000.parquet", lambda rows: rows.slice(2))
+    assert_current()

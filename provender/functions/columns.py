@@ -90,3 +90,9 @@ def not_like_all(c: Column, patterns: tuple[str, ...]) -> Column:
         term = ~c.like(p)
         cond = term if cond is None else (cond & term)
     return cond
+
+
+def content_key(columns: list[Column]) -> Column:
+    """A 128-bit fingerprint of several values, NULLs included, that stands for them in a shuffle."""
+    nulls = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+    return F.struct(*[F.xxhash64(F.lit(seed), nulls, *columns).alias(f"h{seed}") for seed in (1, 2)])

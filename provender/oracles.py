@@ -52,13 +52,11 @@ FILES = {
     "invoice_price_outliers": "operators/invoice_price_outliers.sql",
     "weekly_demand_smoothing": "operators/weekly_demand_smoothing.sql",
     "invoice_fact": "plans/invoice_fact.sql",
-    "inventory_daily": "plans/inventory_daily.sql",
-    "inventory_daily_po": "plans/inventory_daily_po.sql",
     "stream_hourly_load_volume": "streaming/stream_hourly_load_volume.sql",
     "stream_latest_snapshot": "streaming/stream_latest_snapshot.sql",
 }
 
-# Queries stated over the invoice fact, the live invoices or the daily position.
+# Queries stated over the invoice fact or the live invoices.
 OVER_FACT = {
     "latest_cogs": "operators/latest_cogs.sql",
     "latest_sell_price": "operators/latest_sell_price.sql",
@@ -69,10 +67,6 @@ OVER_FACT = {
     "store_demand_by_market": "operators/store_demand_by_market.sql",
 }
 OVER_LIVE = {"heavy_items_per_dc": "operators/heavy_items_per_dc.sql"}
-OVER_DAILY = {
-    "daily_stock_value": "plans/daily_stock_value.sql",
-    "month_end_stock_value": "plans/month_end_stock_value.sql",
-}
 # Queries whose result equals another query's.
 SAME_AS = {
     "invoice_fact_refresh": "invoice_fact",
@@ -100,10 +94,9 @@ def with_view(name: str, definition: str, body: str) -> str:
 @cache
 def oracle_queries() -> dict[str, str]:
     out = {name: _read(rel) for name, rel in FILES.items()}
-    fact, live, daily = out["invoice_fact"], out["live_invoices"], out["inventory_daily"]
+    fact, live = out["invoice_fact"], out["live_invoices"]
     out.update({n: with_view("invoice_fact", fact, _read(r)) for n, r in OVER_FACT.items()})
     out.update({n: with_view("live_invoices", live, _read(r)) for n, r in OVER_LIVE.items()})
-    out.update({n: with_view("inventory_daily", daily, _read(r)) for n, r in OVER_DAILY.items()})
     out["stockout_episodes"] = with_view(
         "item_days", _read("operators/item_days.sql"), _read("operators/stockout_episodes.sql"))
     out["stored_invoices_since"] = with_view(

@@ -6,11 +6,11 @@ Plan, per reporting day of the snapshot feed:
 2. bounded carry-forward per (DC, product) series, on distinct dates only;
 3. the month's, next month's and previous month's contract price groups,
    joined to the narrow carried rows before any wide column is attached;
-4. the carried snapshot rows, the calendar flags and the fixed-size partner
-   and seasonal tables (broadcast), and the product table (planner's choice);
-5. invoiced W1 and WTD per item and day from a pre-aggregated invoice table;
-6. one regroup over all report keys, in which rows equal on every key merge
-   and their invoiced WTD adds up.
+4. invoiced W1 and WTD per item and day from a pre-aggregated invoice table;
+5. one regroup, in which rows equal on every report column merge and their
+   invoiced WTD adds up. Up to here a row holds keys, prices, sales and
+   fingerprints that stand for the wide snapshot, partner and product columns;
+6. the wide columns, fetched once per remaining row.
 
 The variant over the purchase-order feed counts only invoices with both
 crosswalk rows (with the crosswalks' and product table's fan-out), regroups
@@ -19,13 +19,16 @@ without the DC item and returns distinct rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from provender.config import DEFAULT, Settings
-from provender.functions.columns import (as_double, month_start, operator_label,
+from provender.functions.columns import (as_double, content_key, month_start, operator_label,
                                          week_start, zero_fallback, zero_fill)
 from provender.operators.feeds import crosswalk_weights, live_snapshots, with_tombstone_multiplicity
-from provender.operators.inventory import MEASURES, balance_on_hand, invoice_sales_by_day, invoiced_by_day
+from provender.operators.inventory import (MEASURES, balance_on_hand, boh_expr, invoice_sales_by_day, invoiced_by_day,
+                                          po_slot_columns)
 from provender.operators.pricing import monthly_delivered_price, price_neighbourhood
 from provender.operators.temporal import (SERIES, calendar_dates, carried_snapshots, carry_forward, latest_date,
                                          with_calendar_flags)
@@ -47,10 +50,6 @@ SNAPSHOT_KEYS = [
     "days_on_hand_on_order", "days_until_appt", "doh_days_until_appt", "total_on_order",
     *[f"po{n}_qty" for n in range(1, 6)], "total_rcvd_wtd", "last_rcvd_qty",
 ]
-DAY_KEYS = ["inventory_date", "last_reported", "latest_inventory_date", "latest_day", "month_end",
-            "week_start_date"]
-PRICE_KEYS = ["price", "price_nm", "price_pm"]
-SEASON_KEYS = ["s_cad_moving_seasonal_factor", "s_moving_seasonal_factor"]
 
 
 def snapshot_invoice_sales(t: Tables, mapped_only: bool) -> DataFrame:
@@ -69,39 +68,79 @@ def snapshot_invoice_sales(t: Tables, mapped_only: bool) -> DataFrame:
     return invoice_sales_by_day(invoiced_by_day(inv))
 
 
-def position_rows(t: Tables, settings: Settings = DEFAULT, mapped_only: bool = False) -> DataFrame:
-    """Pre-regroup rows of the daily position: one per carried snapshot and price combination."""
-    live = live_snapshots(t.snapshots, t.item_mapping, t.snapshot_deletes, settings)
-    carried = carry_forward(live, calendar_dates(t.snapshots), settings.lookback_days)
+def _snapshot_output() -> list[Column]:
+    """Report columns that follow from the snapshot alone."""
+    c = F.col
+    return [
+        c("dc_product_number"), c("mfr_product_number"), c("number_of_stores"), c("pack"), c("pack_size"),
+        *[as_double(zero_fill(c(m))).alias(m) for m in MEASURES],
+        as_double(boh_expr()).alias("boh_qty"), *po_slot_columns(),
+        c("last_rcvd_date"), c("last_rcvd_trx_date"), c("inventory_status"), c("max_allowed_qty"),
+    ]
+
+
+def _counted_rows(df: DataFrame, columns: list[str], prefix: str) -> DataFrame:
+    """Distinct rows of a lookup table under prefixed names, with a key for their content and how often each occurs."""
+    named = df.select(*[F.col(c).alias(prefix + c) for c in columns])
+    counted = named.groupBy(*named.columns).agg(F.count(F.lit(1)).alias(f"{prefix}times"))
+    return counted.withColumn(f"{prefix}row", content_key([F.col(c) for c in named.columns]))
 
+
+def _carried_prices(t: Tables, live: DataFrame, settings: Settings) -> DataFrame:
+    """Carried days of each series with the prices of the report date's month and of the months around it."""
     known_dc = t.partners.select(F.col("trading_partner_number").alias("buyer_number")).distinct()
     known_product = t.products.select("product_number").distinct()
-    monthly = (monthly_delivered_price(t.prices)
-               .join(F.broadcast(known_dc), "buyer_number", "left_semi")
+    monthly = (monthly_delivered_price(t.prices).join(known_dc, "buyer_number", "left_semi")
                .join(known_product, "product_number", "left_semi"))
     prices = price_neighbourhood(monthly).drop("priced").withColumnRenamed("buyer_number", "trading_partner_number")
-    carried = (carried.withColumn("reporting_month", month_start(F.col("last_reported")))
-               .join(prices, [*SERIES, "reporting_month"], "left").drop("reporting_month"))
-
-    snaps = live.select("asdcitemid", "inventory_date", *SERIES, *SNAPSHOT_KEYS)
-    partners = t.partners.select(*[F.col(c).alias("t_" + c) for c in PARTNER_COLUMNS])
-    products = t.products.select(*[F.col(c).alias("p_" + c) for c in PRODUCT_COLUMNS])
-    seasonal = t.seasonal.select(F.col("cal_date").alias("last_reported"),
-                                 F.col("cad_moving_seasonal_factor").alias("s_cad_moving_seasonal_factor"),
-                                 F.col("moving_seasonal_factor").alias("s_moving_seasonal_factor"))
-    sales = snapshot_invoice_sales(t, mapped_only)
-    return (
-        with_calendar_flags(carried_snapshots(carried, snaps), latest_date(t.snapshots))
-        .join(F.broadcast(partners), F.col("trading_partner_number") == F.col("t_trading_partner_number"), "left")
-        .join(products, F.col("product_number") == F.col("p_product_number"), "left")
-        .join(F.broadcast(seasonal), "last_reported", "left")
-        .join(sales, ["asdcitemid", "inventory_date"], "left")
-    )
+    carried = carry_forward(live, calendar_dates(t.snapshots), settings.lookback_days)
+    return (carried.withColumn("reporting_month", month_start(F.col("last_reported")))
+            .join(prices, [*SERIES, "reporting_month"], "left").drop("reporting_month"))
 
 
-def _output(wtd_invoiced: Column, settings: Settings) -> list[Column]:
+def _position(t: Tables, settings: Settings, purchase_orders: bool) -> DataFrame:
+    """The 97-column daily position; ``purchase_orders`` selects the variant over that feed."""
+    c = F.col
+    content = content_key([c(k) for k in SNAPSHOT_KEYS]).alias("content")
+    live = live_snapshots(t.snapshots, t.item_mapping, t.snapshot_deletes, settings).select(
+        "asdcitemid", "inventory_date", *SERIES, F.struct("asdcinventoryid", content).alias("snapshot"),
+        content_key(_snapshot_output()).alias("shown"), "total_wtd_sales_qty", "week_1_sales")
+    partners = _counted_rows(t.partners, PARTNER_COLUMNS, "t_")
+    products = _counted_rows(t.products, PRODUCT_COLUMNS, "p_")
+    seasonal = _counted_rows(t.seasonal, ["cal_date", "cad_moving_seasonal_factor", "moving_seasonal_factor"], "s_")
+    partner_keys, product_keys = ["t_trading_partner_number", "t_row"], ["p_product_number", "p_row"]
+    season = ["s_cad_moving_seasonal_factor", "s_moving_seasonal_factor"]
+
+    times = [F.coalesce(c(f"{side}_times"), F.lit(1)).cast("decimal(6,0)") for side in "tps"]
+    rows = (
+        carried_snapshots(_carried_prices(t, live, settings), live)
+        .join(snapshot_invoice_sales(t, mapped_only=purchase_orders), ["asdcitemid", "inventory_date"], "left")
+        .join(partners.select(*partner_keys, "t_times", "t_shipping_country"), c("trading_partner_number") == c("t_trading_partner_number"), "left")
+        .join(products.select(*product_keys, "p_times"), c("product_number") == c("p_product_number"), "left")
+        .join(seasonal, c("last_reported") == c("s_cal_date"), "left")
+        .withColumn("wtd_invoiced", reduce(Column.__mul__, times, c("wtd_invoiced")))
+    )
+    keys = [*([] if purchase_orders else ["asdcitemid"]), "inventory_date", "last_reported", "snapshot.content", "price", "price_nm", "price_pm",
+            "w1_invoiced", *partner_keys, "t_shipping_country", *product_keys, *season]
+    merged = rows.groupBy(*keys).agg(
+        F.sum("wtd_invoiced").alias("wtd_invoiced"), F.min("snapshot").alias("snapshot"),
+        *[F.any_value(k).alias(k) for k in ("shown", "total_wtd_sales_qty", "week_1_sales")])
+    narrow = merged.select(
+        "inventory_date", "last_reported", "snapshot", "shown", *partner_keys, *product_keys,
+        *[F.coalesce(c(k), F.lit(0.0)).alias(k) for k in ("price", "price_nm", "price_pm")],
+        as_double(zero_fallback(c("total_wtd_sales_qty"), c("wtd_invoiced"))).alias("wtd_sales"),
+        as_double(zero_fallback(c("week_1_sales"), c("w1_invoiced"))).alias("w1_sales"),
+        F.when(c("t_shipping_country") == F.lit(settings.canada), c(season[0])).otherwise(c(season[1])).alias("moving_seasonal_factor"))
+    if purchase_orders:
+        narrow = narrow.groupBy(*[k for k in narrow.columns if k != "snapshot"]).agg(F.min("snapshot").alias("snapshot"))
+
+    wide = t.snapshots.select(F.struct("asdcinventoryid", content).alias("snapshot"), *_snapshot_output()).dropDuplicates(["snapshot"])
+    full = (narrow.join(wide, "snapshot").join(partners.drop("t_times"), partner_keys, "left").join(products.drop("p_times"), product_keys, "left"))
+    return with_calendar_flags(full, latest_date(t.snapshots)).select(*_output(settings))
+
+
+def _output(settings: Settings) -> list[Column]:
     c = F.col
-    price = c("price")
     return [
         c("inventory_date"), c("last_reported"), c("latest_inventory_date"), c("latest_day"), c("month_end"),
         c("t_trading_partner_type").alias("trading_partner_type"), c("t_is_active").alias("dc_active"),
@@ -114,50 +153,27 @@ def _output(wtd_invoiced: Column, settings: Settings) -> list[Column]:
         c("dc_product_number"), c("mfr_product_number"), c("number_of_stores"),
         operator_label(c("t_shipping_country"), settings).alias("operator"),
         c("pack"), c("pack_size"),
-        F.coalesce(price, F.lit(0.0)).alias("lcr_delivered_price"),
-        F.coalesce(c("price_nm"), F.lit(0.0)).alias("lcr_delivered_price_nm"),
-        F.coalesce(c("price_pm"), F.lit(0.0)).alias("lcr_delivered_price_pm"),
-        F.coalesce(price * c("total_on_hand_qty"), F.lit(0.0)).alias("inventory_value"),
-        c("week_start_date"),
-        as_double(zero_fallback(c("total_wtd_sales_qty"), wtd_invoiced)).alias("total_wtd_sales_qty"),
-        as_double(zero_fallback(c("week_1_sales"), c("w1_invoiced"))).alias("week_1_sales"),
-        *[as_double(zero_fill(c(f"week_{i}_sales"))).alias(f"week_{i}_sales") for i in range(2, 14)],
-        as_double(zero_fill(c("total_on_hand_qty"))).alias("total_on_hand_qty"),
-        as_double(balance_on_hand(c("boh_qty"), c("total_on_hand_qty"), c("commit_qty"),
-                                  c("unavailable_qty"))).alias("boh_qty"),
-        *[as_double(zero_fill(c(m))).alias(m) for m in MEASURES
-          if m not in {f"week_{i}_sales" for i in range(2, 14)} | {"total_on_hand_qty", "total_rcvd_wtd",
-                                                                   "last_rcvd_qty"}],
-        *[x for n in range(1, 6) for x in (
-            c(f"po{n}_num").alias(f"po{n}_number"),
-            as_double(zero_fill(c(f"po{n}_qty"))).alias(f"po{n}_quantity"),
-            c(f"po{n}_req_date"), c(f"po{n}_dlv_date"))],
-        as_double(zero_fill(c("total_rcvd_wtd"))).alias("total_rcvd_wtd"),
-        as_double(zero_fill(c("last_rcvd_qty"))).alias("last_rcvd_qty"),
+        c("price").alias("lcr_delivered_price"), c("price_nm").alias("lcr_delivered_price_nm"),
+        c("price_pm").alias("lcr_delivered_price_pm"), (c("price") * c("total_on_hand_qty")).alias("inventory_value"),
+        c("week_start_date"), c("wtd_sales").alias("total_wtd_sales_qty"), c("w1_sales").alias("week_1_sales"),
+        *[c(f"week_{i}_sales") for i in range(2, 14)], c("total_on_hand_qty"), c("boh_qty"),
+        *[c(m) for m in MEASURES if m not in {f"week_{i}_sales" for i in range(2, 14)}
+          | {"total_on_hand_qty", "total_rcvd_wtd", "last_rcvd_qty"}],
+        *[c(f"po{n}_{x}") for n in range(1, 6) for x in ("number", "quantity", "req_date", "dlv_date")],
+        c("total_rcvd_wtd"), c("last_rcvd_qty"),
         c("last_rcvd_date"), c("last_rcvd_trx_date"), c("inventory_status"), c("max_allowed_qty"),
-        F.when(c("t_shipping_country") == F.lit(settings.canada), c("s_cad_moving_seasonal_factor"))
-        .otherwise(c("s_moving_seasonal_factor")).alias("moving_seasonal_factor"),
+        c("moving_seasonal_factor"),
     ]
 
 
-def _group_keys(with_item: bool) -> list[str]:
-    keys = (["asdcitemid"] if with_item else []) + DAY_KEYS + ["w1_invoiced"]
-    keys += ["t_" + c for c in PARTNER_COLUMNS] + ["p_" + c for c in PRODUCT_COLUMNS]
-    return keys + SNAPSHOT_KEYS + PRICE_KEYS + SEASON_KEYS
-
-
 def inventory_daily(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
     """97-column daily position over the daily snapshot feed, all invoices behind W1 and WTD."""
-    rows = position_rows(t, settings, mapped_only=False)
-    grouped = rows.groupBy(*_group_keys(with_item=True)).agg(F.sum("wtd_invoiced").alias("wtd_invoiced"))
-    return grouped.select(*_output(F.col("wtd_invoiced"), settings))
+    return _position(t, settings, purchase_orders=False)
 
 
 def inventory_daily_po(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
     """The position over the purchase-order snapshot feed: mapped invoices only, no item key, distinct rows."""
-    rows = position_rows(t, settings, mapped_only=True)
-    grouped = rows.groupBy(*_group_keys(with_item=False)).agg(F.sum("wtd_invoiced").alias("wtd_invoiced"))
-    return grouped.select(*_output(F.col("wtd_invoiced"), settings)).distinct()
+    return _position(t, settings, purchase_orders=True)
 
 
 def carried_rows(t: Tables, settings: Settings = DEFAULT) -> DataFrame:

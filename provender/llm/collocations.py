@@ -6,16 +6,16 @@ stand. Phrases are counted once in each distinct chunk, weighted by how often
 the chunk occurs. A chunk ends with the first words of the next one; a phrase
 belongs to the chunk in which it starts.
 
-A phrase can be frequent only if all its words and word pairs are. Both are
-counted by hash first, and those found often enough are marked in bitmaps of fixed
-size, which spares most rare phrases the count. The counts themselves compare whole
-phrases.
+A phrase can be frequent only if all shorter phrases inside it are. So words, pairs
+and triples are counted by hash first, each only where the level before allows it,
+and those found often enough are marked in bitmaps of fixed size. This spares most
+rare phrases the count. The counts themselves compare whole phrases.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -96,16 +96,29 @@ def _marked(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _frequent(chunks: DataFrame, least: int, bits: int, words_known: Broadcast | None = None) -> Broadcast:
-    """A bitmap of 2**``bits`` bits in 64-bit words that marks the hashes of frequent words, or of frequent pairs of the words known."""
+def _next(mask: np.ndarray) -> np.ndarray:
+    """For each word, what the mask says of the one behind it."""
+    return np.append(mask[1:], np.zeros(min(1, len(mask)), bool))
+
+
+def _possible(words: tx.Words, followed: np.ndarray, marks: list[Broadcast]) -> list[np.ndarray]:
+    """Where phrases of 1, 2, ... words start that can be frequent by the marks known; one length more than there are marks."""
+    masks = [np.ones(len(words.codes), bool)]
+    for n, mark in enumerate(marks, 1):
+        masks[-1] = masks[-1] & _marked(mark.value, tx.windows(words, n)[0] if n > 1 else words.codes)
+        masks.append(masks[-1] & _next(masks[-1]) & followed)
+    return masks
+
+
+def _bitmap(chunks: DataFrame, codes_of: Callable, least: int, bits: int) -> Broadcast:
+    """A bitmap of 2**``bits`` bits in 64-bit words that marks the codes found at least ``least`` times.
+
+    ``codes_of`` gives the codes of a chunk's words and which of them to count.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tx.slices(batches, "chunk"):
-            words, chunk, held, followed = _owned_words(part)
-            codes = words.codes
-            if words_known is not None:
-                known = _marked(words_known.value, codes)
-                codes = tx.windows(words, 2)[0]
-                held &= followed & known & np.append(known[1:], known[:1])
+            words, chunk, owned, followed = _owned_words(part)
+            codes, held = codes_of(words, owned, followed)
             found, which = np.unique(codes[held], return_inverse=True)
             times = np.zeros(len(found), np.int64)
             np.add.at(times, which, part.column("times").to_numpy()[chunk[held]])
@@ -120,20 +133,36 @@ def _frequent(chunks: DataFrame, least: int, bits: int, words_known: Broadcast |
     return chunks.sparkSession.sparkContext.broadcast(bitmap)
 
 
+def _frequent(chunks: DataFrame, marks: list[Broadcast], least: int, bits: int) -> Broadcast:
+    """Marks of the next longer phrases."""
+    n = len(marks) + 1
+    return _bitmap(chunks, lambda words, owned, followed: (tx.windows(words, n)[0] if n > 1 else words.codes, owned & _possible(words, followed, marks)[-1]), least, bits)
+
+
+def _paired(chunks: DataFrame, marks: list[Broadcast], bits: int) -> Broadcast:
+    """Marks of the words that stand in a frequent pair; no other word is part of a longer phrase.
+
+    A word that starts a chunk ends a pair of the chunk before, so words count that their chunk doesn't own.
+    """
+    def either(words: tx.Words, owned: np.ndarray, followed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first = _possible(words, followed, marks)[1]
+        return words.codes, first | np.append(np.zeros(min(1, len(first)), bool), first[:-1])
+
+    return _bitmap(chunks, either, 1, bits)
+
+
 def phrase_counts(chunks: DataFrame, longest: int = LONGEST, least: int = LEAST, bits: int = BITMAP_BITS) -> DataFrame:
     """``lang``, ``phrase``, number of ``words`` and ``times`` of each phrase of up to ``longest`` words found ``least`` times or more."""
-    known = _frequent(chunks, least, bits)
-    pairs = _frequent(chunks, least, bits, known)
+    marks = []
+    for _ in range(1, longest):
+        marks.append(_frequent(chunks, marks, least, bits))
+    paired = _paired(chunks, marks[:2], bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in tx.slices(batches, "chunk"):
             words, chunk, owned, followed = _owned_words(part)
-            owned &= _marked(known.value, words.codes)
-            linked = followed & _marked(pairs.value, tx.windows(words, 2)[0])
-            for n in range(1, longest + 1):
-                if n > 1:  # the pair that the n-th word closes
-                    owned = owned & np.append(linked[n - 2:], np.zeros(min(n - 2, len(linked)), bool))
-                at = np.flatnonzero(owned)
+            for n, possible in enumerate(_possible(words, followed, marks), 1):
+                at = np.flatnonzero(owned & possible & (_marked(paired.value, words.codes) if n == 1 else True))
                 held = pa.table({"lang": part.column("lang").take(pa.array(chunk[at])), "phrase": _texts(*_spans(words.data, words.starts[at], words.ends[at + n - 1])),
                                  "times": part.column("times").take(pa.array(chunk[at]))})
                 sums = held.group_by(["lang", "phrase"]).aggregate([("times", "sum")])

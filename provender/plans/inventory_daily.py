@@ -215,8 +215,8 @@ def seasonal_factor_pick(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
     partners = t.partners.select(F.col("trading_partner_number").alias("_tp"), "shipping_country")
     seasonal = t.seasonal.withColumnRenamed("cal_date", "last_reported")
     return (
-        carried.join(F.broadcast(partners), F.col("trading_partner_number") == F.col("_tp"), "left")
-        .join(F.broadcast(seasonal), "last_reported", "left")
+        carried.join(partners, F.col("trading_partner_number") == F.col("_tp"), "left")
+        .join(seasonal, "last_reported", "left")
         .select("inventory_date", "trading_partner_number", "product_number", "last_reported",
                 F.when(F.col("shipping_country") == F.lit(settings.canada), F.col("cad_moving_seasonal_factor"))
                 .otherwise(F.col("moving_seasonal_factor")).alias("moving_seasonal_factor"))

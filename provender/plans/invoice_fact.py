@@ -3,9 +3,8 @@
 Dimensions are joined on the raw crosswalk keys (so a blank key finds no
 dimension row but keeps its placeholder), and the month's landed-cost groups
 are joined through the dimension keys without the currency: two currencies
-give two rows per line. Only the fixed-size partner table is broadcast
-explicitly; store and product tables grow with the data and are left to the
-planner, which broadcasts them while they are measured to be small.
+give two rows per line. Lookup tables are left to the planner, which broadcasts
+them while they are measured to be small.
 """
 
 from __future__ import annotations
@@ -62,7 +61,7 @@ def priced_invoice_lines(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
     cost = (
         monthly_landed_cost(t.prices, t.products)
         .where(F.col("product_number").isNotNull())
-        .join(F.broadcast(known_dc), "procurer_number", "left_semi")
+        .join(known_dc, "procurer_number", "left_semi")
         .select(F.col("procurer_number").alias("_c_dc"), F.col("product_number").alias("_c_product"),
                 F.col("reporting_month").alias("_c_month"), "contract_delivered_price")
     )
@@ -87,7 +86,7 @@ def build_invoice_fact(t: Tables, settings: Settings = DEFAULT) -> DataFrame:
         priced_invoice_lines(t, settings)
         .join(stores, F.col("store_key") == F.col("restaurant_number_w_sat"), "left")
         .join(products, F.col("product_key") == F.col("_p_number"), "left")
-        .join(F.broadcast(partners), F.col("dc_key") == F.col("_t_number"), "left")
+        .join(partners, F.col("dc_key") == F.col("_t_number"), "left")
     )
     return f.select(
         *[F.col(c).alias(a) for c, a in STORE_COLUMNS],

@@ -1,6 +1,6 @@
 """Sketches, samples and robust statistics over invoice lines.
 
-Distinct counts use HyperLogLog++ and quantiles use Spark's quantile
+Distinct counts use HyperLogLog sketches and quantiles use Spark's quantile
 summaries; both are partial aggregates, so hot groups are merged from
 per-partition sketches instead of being gathered in one task.
 """
@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 
-def approx_stores_per_item(live: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct stores per DC item (relative standard deviation ``rsd``)."""
-    return live.groupBy("asdcitemid").agg(
-        F.approx_count_distinct("restaurant_number", rsd).cast("long").alias("stores"))
+SKETCH_BITS = 14  # standard error 0.8% in at most 16 KB; a sketch of few values is a short list of them
+
+
+def approx_stores_per_item(live: DataFrame) -> DataFrame:
+    """Approximate distinct stores per DC item, from sketches that stay small for items with few stores."""
+    stores = F.hll_sketch_estimate(F.hll_sketch_agg("restaurant_number", SKETCH_BITS))
+    return live.groupBy("asdcitemid").agg(stores.alias("stores"))
 
 
 def approx_price_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -111,12 +114,9 @@ def price_outliers(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
         "asinvoiceid", item, F.col("_p").alias("unit_price"), "median_price", "z")
 
 
-def monthly_store_sketches(fact: DataFrame, precision: int = 14) -> DataFrame:
-    """One mergeable sketch of the stores served per level-4 category and invoice month.
-
-    A precision of 14 bits keeps the standard error at 0.8% in 16 KB.
-    """
-    return fact.groupBy("category_l4", "invoice_month").agg(F.hll_sketch_agg("restaurant_number", precision).alias("stores"))
+def monthly_store_sketches(fact: DataFrame) -> DataFrame:
+    """One mergeable sketch of the stores served per level-4 category and invoice month."""
+    return fact.groupBy("category_l4", "invoice_month").agg(F.hll_sketch_agg("restaurant_number", SKETCH_BITS).alias("stores"))
 
 
 def store_reach_by_span(sketches: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ together by its hash and hooked to one of them, which gives groups of
 candidates. Inside these groups every pair is verified on the full n-gram sets.
 
 Documents with equal sets are one class and are compared once. A large group is
-dealt out as pairs of blocks, and a task reports counts and a spanning forest of
-the links it finds, so that neither a popular text nor a large family of near
-copies meets in one task or is written out pair by pair.
+cut into blocks along its bands, and a document goes only to blocks that hold one
+with a band in common, so a long chain of documents costs no more than its length.
+A task reports counts and a spanning forest of the links it finds: neither a
+popular text nor a large family of near copies meets in one task or is written
+out pair by pair.
 """
 
 from __future__ import annotations
@@ -125,14 +127,14 @@ def _verify(n: int, threshold: float):
     """Verify all pairs of one or more pairs of blocks: counts of linked documents, and a forest of links."""
 
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(c, "ascending") for c in ("component", "low", "high", "node")]).combine_chunks()
-        group = np.stack([table.column(c).to_numpy() for c in ("component", "low", "high")], 1)
+        table = table.sort_by([(c, "ascending") for c in ("low", "high", "node")]).combine_chunks()
+        group = np.stack([table.column(c).to_numpy() for c in ("low", "high")], 1)
         node, block, copies = (table.column(c).to_numpy() for c in ("node", "block", "copies"))
         cuts = np.flatnonzero((group[1:] != group[:-1]).any(1)) + 1
         out: dict[str, list] = {"node": [], "near": [], "links": []}
         for a, b in zip([0, *cuts], [*cuts, len(node)], strict=True):
             sets = gram_sets(table.column("text").slice(a, b - a).combine_chunks(), n)
-            sizes, weight, low, high = np.array([len(x) for x in sets]), copies[a:b], *group[a, 1:]
+            sizes, weight, low, high = np.array([len(x) for x in sets]), copies[a:b], *group[a]
             one = np.flatnonzero(block[a:b] == low)
             two = one if low == high else np.flatnonzero(block[a:b] == high)
             if not len(one) or not len(two):
@@ -157,6 +159,27 @@ def _same(key: str, other: str) -> Column:
     return F.col(key).eqNullSafe(F.col(other))
 
 
+def _meetings(members: DataFrame, banded: DataFrame) -> DataFrame:
+    """Per node: its ``block``, and all blocks (``others``, its own included) with nodes to compare it with.
+
+    ``members`` (node, grams, component) are candidates and ``banded`` (node,
+    band, n) their bands with the number of nodes that share each. A component
+    that fits into one block stays whole. In others the nodes of a band stay
+    together as far as they can: each goes with its most common band.
+    """
+    parts = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("grams") / BLOCK_GRAMS)).alias("parts")
+    members = members.join(members.groupBy("component").agg(parts), "component")
+    whole = members.where("parts = 1").select("node", F.col("component").alias("block"), F.array("component").alias("others"))
+
+    banded = banded.join(members.where("parts > 1").select("node", "grams"), "node")
+    homes = banded.groupBy("node", "grams").agg(F.max(F.struct("n", "band")).alias("home"))
+    homes = homes.join(homes.groupBy("home").agg(parts), "home").select("node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block"))
+    placed = banded.select("node", "band").join(homes, "node")
+    present = placed.groupBy("band", F.col("block").alias("other")).agg(F.count("*").alias("here"))
+    met = placed.join(present, "band").where("block != other OR here > 1")
+    return whole.union(met.groupBy("node", "block").agg(F.collect_set("other").alias("others")))
+
+
 def _classes(docs: DataFrame, n: int, threshold: float, recall: float) -> tuple[DataFrame, DataFrame]:
     """The signature rows of ``docs`` (key, text), and per class its group, its links and its first row."""
     docs = docs.withColumn("content", F.xxhash64("text"))
@@ -165,18 +188,17 @@ def _classes(docs: DataFrame, n: int, threshold: float, recall: float) -> tuple[
         F.count("*").alias("copies"), F.min(F.struct("key", "content")).alias("first"), F.min("key").alias("least"), F.max("grams").alias("grams"), F.max("bands").alias("bands"))
     banded = classes.select("node", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    candidates = connected_components(banded.join(hubs, "band").select("node", "hub")).withColumnRenamed("root", "component")
+    banded = banded.join(hubs, "band").checkpoint()
+    candidates = connected_components(banded.select("node", "hub")).withColumnRenamed("root", "component")
 
-    members = classes.select("node", "copies", "grams", "first.*").join(candidates, "node")
-    parts = members.groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("grams") / BLOCK_GRAMS)).alias("blocks"))
-    members = members.join(parts, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).checkpoint()
-    tasks = 1 + int(members.agg(F.sum(F.col("grams") * F.col("blocks"))).first()[0] or 0) // TASK_GRAMS
+    members = classes.select("node", "copies", "grams", "first.*").join(candidates, "node").checkpoint()
+    members = members.join(_meetings(members, banded), "node").checkpoint()
+    tasks = 1 + int(members.agg(F.sum(F.col("grams") * F.size("others"))).first()[0] or 0) // TASK_GRAMS
     firsts = members.withColumnsRenamed({"key": "first_key", "content": "first_content"})
     texts = docs.join(firsts, _same("key", "first_key") & _same("content", "first_content")).dropDuplicates(["node"])
-    dealt = texts.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).select(
-        "node", "copies", "component", "block", "text", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    dealt = dealt.withColumn("task", F.pmod(F.xxhash64("component", "low", "high"), F.lit(tasks))).groupBy("task")
+    dealt = texts.withColumn("other", F.explode("others")).select(
+        "node", "copies", "block", "text", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    dealt = dealt.withColumn("task", F.pmod(F.xxhash64("low", "high"), F.lit(tasks))).groupBy("task")
     found = dealt.applyInArrow(_verify(n, threshold), "node long, near long, links long").checkpoint()
 
     groups = connected_components(found.select("node", "near"))

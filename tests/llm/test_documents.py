@@ -60,6 +60,25 @@ def test_blocks_of_a_large_group_lose_no_link(spark, monkeypatch):
     assert sorted(r.n_links for r in ngram_join.similar_documents(documents(spark, rows)).collect()) == sorted(links)
 
 
+def test_texts_compared_in_a_chain_grow_with_its_length(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 16)
+    sent, meetings = [], ngram_join._meetings
+
+    def counted(*args):
+        found = meetings(*args).checkpoint()
+        sent.append(found.agg(F.sum(F.size("others"))).first()[0])
+        return found
+
+    monkeypatch.setattr(ngram_join, "_meetings", counted)
+    words = prose(77, 2100).split()
+    for size in (100, 400):
+        rows = [(i, " ".join(words[5 * i:5 * i + 100])) for i in range(size)]
+        # each text is similar to the next two on both sides: 91 of 101 and 86 of 106 runs of five words are common
+        found = {r.doc_id: (r.class_id, r.n_links) for r in ngram_join.similar_documents(documents(spark, rows)).collect()}
+        assert found == {i: (0, min(i, 2) + min(size - 1 - i, 2)) for i in range(size)}
+    assert sent[1] < 5 * sent[0]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.root for r in connected_components(edges).where("node < 50").collect()} == {0}

@@ -15,10 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from provender.llm import text as tx
-from provender.llm.pieces import SPACE, Vocabulary, cut, units
-
-KNOWN_UNITS = 500_000
-KNOWN_WORDS = 250_000
+from provender.llm.pieces import KNOWN_BYTES, LONG_UNIT, SPACE, Vocabulary, cut, memory, units
 
 
 def _as_codes(text: str) -> np.ndarray:
@@ -79,7 +76,7 @@ class SuffixIndex:
 
 
 class Encoder:
-    """Encodes texts; remembers a bounded number of units, and of words between single spaces."""
+    """Encodes texts; remembers units, and words between single spaces, within ``KNOWN_BYTES``."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -87,9 +84,21 @@ class Encoder:
         self.ids = np.array([vocabulary.ids[x] for x in self.pieces])
         self.known: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.held = 0
 
     def learn(self, new: list[str]) -> None:
-        """Encode units by relaxing the edges between their characters, all units side by side."""
+        """Encode units and remember them."""
+        if short := [x for x in new if len(x) <= LONG_UNIT]:
+            self._learn_short(short)
+        for unit, found in self.vocabulary.encode_long([x for x in new if len(x) > LONG_UNIT], self._last_pieces):
+            self.known[unit] = np.array(found, np.int32).tobytes()
+
+    def _last_pieces(self, new: list[str]) -> list[np.ndarray]:
+        last, starts, sizes = self._relax(new)
+        return [last[a + 1:a + size + 1] for a, size in zip(starts, sizes, strict=True)]
+
+    def _relax(self, new: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The piece that ends at each place of the joined units, and where these start; edges are relaxed for all units side by side."""
         vocabulary, joined = self.vocabulary, "\0".join(new) + "\0"
         at, piece = SuffixIndex(joined, self.pieces).edges()
         token = self.ids[piece]
@@ -114,8 +123,12 @@ class Encoder:
                 reached = reached[vocabulary.follows(before[reached], next_token[reached])]
                 here, next_token = here[reached], next_token[reached]
             last[here + vocabulary.sizes[next_token]] = next_token
+        return last, starts, sizes
 
-        chosen = np.zeros(len(joined) + 1, bool)
+    def _learn_short(self, new: list[str]) -> None:
+        vocabulary = self.vocabulary
+        last, starts, sizes = self._relax(new)
+        chosen = np.zeros(len(last), bool)
         ends, floor = starts + sizes, starts
         while len(ends):
             chosen[ends] = True
@@ -128,23 +141,21 @@ class Encoder:
         raw = ids.tobytes()
         self.known.update((unit, raw[4 * a:4 * b]) for unit, a, b in zip(new, bounds, bounds[1:], strict=False))
         for i in np.unique(np.searchsorted(bounds, np.flatnonzero(ids == vocabulary.unknown), "right") - 1):
-            out, place = [], 0
-            for x in ids[bounds[i]:bounds[i + 1]].tolist():
-                out += vocabulary.fallback(new[i][place]) if x == vocabulary.unknown else [x]
-                place += int(vocabulary.sizes[x])
-            self.known[new[i]] = np.array(out, np.int32).tobytes()
+            self.known[new[i]] = np.array(vocabulary.spell(new[i], ids[bounds[i]:bounds[i + 1]].tolist()), np.int32).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes | None]:
         """Per text its piece ids as 32-bit integers."""
-        for held, most in ((self.known, KNOWN_UNITS), (self.words, KNOWN_WORDS)):
-            if len(held) > most:
-                held.clear()
+        if self.held > KNOWN_BYTES:
+            self.known.clear()
+            self.words.clear()
+            self.held = 0
         plain = [bool(x) and SPACE not in x and "  " not in f" {x}" for x in texts]
         split = [x.split(" ") if ok else [] for x, ok in zip(texts, plain, strict=True)]
         words = {x: cut(SPACE + x) for x in set().union(*split).difference(self.words)}
         spaced = [units(x) if x and not ok else [] for x, ok in zip(texts, plain, strict=True)]
         if new := sorted(set().union(*words.values(), *spaced).difference(self.known)):
             self.learn(new)
+        self.held += memory(new) + memory(words)
         known = self.known.__getitem__
         self.words.update((x, b"".join(map(known, parts))) for x, parts in words.items())
         whole = self.words.__getitem__
@@ -166,6 +177,7 @@ def encode_documents(docs: DataFrame, model_file: str, key: str = "doc_id") -> D
     The ids are those of the SentencePiece library. ``round_trip`` tells whether
     decoding them gives the text again, which only a text that already holds the
     space mark U+2581 fails. Null texts give nulls, empty ones no ids.
+    Repeated rows each come back.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file))
     docs = docs.select(key, "text")

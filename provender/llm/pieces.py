@@ -9,12 +9,21 @@ for each piece only whether it may follow the one before it.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import sentencepiece
 
 SPACE = "▁"
 MEMO_BITS = 20
+#: Longer units are encoded in chunks of CHUNK characters, each read OVERLAP characters into the next.
+#: Chunks of a repeated pattern start at the same place in it, as most short lengths divide CHUNK.
+LONG_UNIT = 4096
+CHUNK = 1680
+OVERLAP = 128
+#: What a worker may remember, and what an entry takes besides its characters.
+KNOWN_BYTES = 96 << 20
+ENTRY_BYTES = 120
 #: No piece crosses these units: white space starts one, and a line feed stands alone.
 RUN = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: In texts without "_" and "²", none crosses the border of a word either; shorter units repeat more often.
@@ -126,11 +135,54 @@ class Vocabulary:
             a, b = np.where(first, self.rights[a], a), np.where(first, b, self.lefts[b])
         return found
 
-    def fallback(self, character: str) -> list[int]:
-        """Ids of a character that no piece holds."""
-        return [self.byte_ids[b] for b in character.replace(SPACE, " ").encode()]
+    def spell(self, unit: str, found: list[int]) -> list[int]:
+        """The pieces of a unit, with the bytes of its characters that no piece holds."""
+        out, place = [], 0
+        for x in found:
+            out += [self.byte_ids[b] for b in unit[place].replace(SPACE, " ").encode()] if x == self.unknown else [x]
+            place += int(self.sizes[x])
+        return out
+
+    def encode_long(self, new: list[str], last_pieces: Callable[[list[str]], list[np.ndarray]]) -> Iterator[tuple[str, list[int]]]:
+        """Long units with their pieces, from chunks that are encoded side by side.
+
+        ``last_pieces`` gives for every chunk the piece that ends behind each of
+        its characters. Neighbouring chunks that agree on a piece are joined
+        there, which leaves every piece next to one that it may follow. Units
+        whose chunks never agree are tried again with larger ones.
+        """
+        size = CHUNK
+        while new:
+            chunks = [[x[a:a + size + OVERLAP] for a in range(0, max(1, len(x) - OVERLAP), size)] for x in new]
+            every = sorted(set().union(*chunks))
+            last = dict(zip(every, (x.tolist() for x in last_pieces(every)), strict=True))
+            failed = []
+            for unit, parts in zip(new, chunks, strict=True):
+                found = self._join_chunks([last[x] for x in parts], size)
+                if found is None:
+                    failed.append(unit)
+                else:
+                    yield unit, self.spell(unit, found)
+            new, size = failed, 8 * size
+
+    def _join_chunks(self, last: list[list[int]], step: int) -> list[int] | None:
+        """Pieces of a unit, read from its end; None if two neighbouring chunks have no piece in common."""
+        sizes = self.sizes.tolist()
+        k, end, found = len(last) - 1, len(last[-1]), []
+        while end:
+            piece = last[k][end - 1]
+            if k and end + step <= len(last[k - 1]) and last[k - 1][end + step - 1] == piece:
+                k, end = k - 1, end + step
+            found.append(piece)
+            end -= sizes[piece]
+        return None if k else found[::-1]
 
 
 def units(text: str) -> list[str]:
     """The text, marked as the vocabulary's pieces are, cut where no piece crosses."""
     return cut(SPACE + text.replace(" ", SPACE)) if text else []
+
+
+def memory(entries: Iterable[str]) -> int:
+    """About how many bytes it takes to remember these texts and their pieces."""
+    return sum(ENTRY_BYTES + 4 * len(x) for x in entries)

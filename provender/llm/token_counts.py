@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from provender.llm import text as tx
-from provender.llm.pieces import SPACE, Vocabulary, cut
+from provender.llm.pieces import KNOWN_BYTES, LONG_UNIT, SPACE, Vocabulary, cut, memory
 
-KNOWN_WORDS = 400_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -32,7 +31,7 @@ def _hashes(texts: list[str]) -> np.ndarray:
 
 
 class Counter:
-    """Counts pieces; remembers a bounded number of words."""
+    """Counts pieces; remembers words within ``KNOWN_BYTES``."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -41,13 +40,29 @@ class Counter:
         self.hashes, self.ids = hashes[order], ids[order]
         self.powers = np.multiply.accumulate(np.full(vocabulary.longest, BASE))
         self.words: dict[str, int] = {}
+        self.held = 0
+
+    def units(self, new: list[str]) -> dict[str, int]:
+        """Pieces of every unit of a sorted list."""
+        short, long = [x for x in new if len(x) <= LONG_UNIT], [x for x in new if len(x) > LONG_UNIT]
+        out = np.zeros(len(short), np.int64)
+        sizes = np.array([len(x) for x in short])
+        for depth, (active, nodes, _, count) in enumerate(self._levels(short), 1):
+            done = active[sizes[active] == depth]
+            out[done] = count[nodes[done]]
+        return dict(zip(short, out.tolist(), strict=True)) | {x: len(found) for x, found in self.vocabulary.encode_long(long, self._last_pieces)}
+
+    def _last_pieces(self, new: list[str]) -> list[np.ndarray]:
+        found = np.full((len(new), max(map(len, new))), -1)
+        for depth, (active, nodes, last, _) in enumerate(self._levels(new)):
+            found[active, depth] = last[nodes[active]]
+        return [row[:len(x)] for x, row in zip(new, found, strict=True)]
 
-    def units(self, new: list[str]) -> np.ndarray:
-        """Pieces of every unit of a sorted list, by one walk through the levels of their trie."""
+    def _levels(self, new: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """A walk through the levels of the trie of a sorted list: the units that reach each level, their nodes, and the nodes' states."""
         sizes = np.array([len(x) for x in new])
         codes = np.frombuffer("".join(new).encode("utf-32-le"), np.uint32)
         starts = np.cumsum(sizes) - sizes
-        out = np.zeros(len(new), np.int64)
         active = np.arange(len(new))
         # Per level: the node of every unit; per node: hash of the prefix, last piece (-1 at the root) and pieces so far.
         levels = [(np.zeros(len(new), np.int64), np.zeros(1, np.uint64), np.full(1, -1), np.zeros(1, np.int64))]
@@ -64,10 +79,8 @@ class Counter:
             depth += 1
             last, count = self._extend(levels, first, letters[opens], hashes)
             levels = [*levels, (nodes, hashes, last, count)][-self.vocabulary.longest:]
-            done = active[sizes[active] == depth]
-            out[done] = count[nodes[done]]
+            yield active, nodes, last, count
             active = active[sizes[active] > depth]
-        return out
 
     def _extend(self, levels: list, first: np.ndarray, letters: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Last piece and count of new nodes: the one piece that may follow the state where it starts."""
@@ -96,21 +109,22 @@ class Counter:
 
     def count(self, texts: list[str | None]) -> list[int | None]:
         """Pieces of every text."""
-        if len(self.words) > KNOWN_WORDS:
+        if self.held > KNOWN_BYTES:
             self.words.clear()
+            self.held = 0
         marked = [None if x is None else f" {x}".replace(SPACE, " ") if x else "" for x in texts]
         # Texts with runs of spaces are cut into units, kept with a space in front to tell them from words.
         split = [[f" {u}" for u in cut(x.replace(" ", SPACE))] if "  " in (x or "") else x[1:].split(" ") if x else [] for x in marked]
         new = {x: [x[1:]] if x[:1] == " " else cut(SPACE + x) for x in set().union(*split).difference(self.words)}
         if new:
-            units = sorted(set().union(*new.values()))
-            sizes = dict(zip(units, self.units(units).tolist(), strict=True))
+            sizes = self.units(sorted(set().union(*new.values())))
+            self.held += memory(new)
             self.words.update((x, sum(map(sizes.__getitem__, parts))) for x, parts in new.items())
         return [None if x is None else sum(map(self.words.__getitem__, words)) for x, words in zip(texts, split, strict=True)]
 
 
 def count_tokens(docs: DataFrame, model_file: str, key: str = "doc_id") -> DataFrame:
-    """``key`` and ``n_tokens`` for every row of ``docs``; null for null texts, 0 for empty ones."""
+    """``key`` and ``n_tokens`` for every row of ``docs``; null for null texts, 0 for empty ones. Repeated rows each come back."""
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file))
     docs = docs.select(key, "text")
 

@@ -1,10 +1,12 @@
 """Operators on document texts against plain versions of the same rules."""
 
+import array
 import base64
 import collections
 import math
 import os
 import random
+import time
 import zlib
 
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from provender.llm import decontaminate, encode, interpolated_lm, language_id, ngram_join, quality, sharding, token_counts
 from provender.llm.components import connected_components
+from provender.llm.pieces import Vocabulary
 from tests.llm.samples import SYLLABLES, WORD, documents, lower, odd_texts, prose
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -145,6 +148,22 @@ def test_pieces_equal_those_of_the_library(spark, texts):
     assert counts == {i: None if t is None else len(library.encode(t)) for i, t in enumerate(texts)}
 
 
+def test_very_long_words_take_seconds():
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    rng = random.Random(3)
+    words = ["".join(rng.choices(letters, k=size)) for letters, size in (
+        ("abcdefghijklmnopqrstuvwxyz", 2_000_000), ("ACGT", 300_000), ("漢字仮名交じり文𠀀", 50_000), ("é_²x", 9000))]
+    words += ["a" * 100_000, "abc" * 5000, prose(8, 30_000).replace(" ", ""), "short"]
+    vocabulary = Vocabulary(MODEL)
+    started = time.monotonic()
+    found = encode.Encoder(vocabulary).encode(words)
+    counts = token_counts.Counter(vocabulary).count(words)
+    assert time.monotonic() - started < 60
+    for word, ids, count in zip(words, found, counts, strict=True):
+        expected = library.encode(word)
+        assert array.array("i", ids).tolist() == expected and count == len(expected)
+
+
 def test_leaks_are_found_with_edits_and_clean_texts_are_left(spark):
     item = prose(50, 40)
     edited = item[:60] + "#" + item[62:150] + item[151:]

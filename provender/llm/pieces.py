@@ -148,31 +148,44 @@ class Vocabulary:
 
         ``last_pieces`` gives for every chunk the piece that ends behind each of
         its characters. Neighbouring chunks that agree on a piece are joined
-        there, which leaves every piece next to one that it may follow. Units
-        whose chunks never agree are tried again with larger ones.
+        there, which leaves every piece next to one that it may follow. Where
+        they never agree, as in a run of one letter, the unit is tried again with
+        chunks that start at the end of a piece, and then with larger ones.
         """
-        size = CHUNK
-        while new:
-            chunks = [[x[a:a + size + OVERLAP] for a in range(0, max(1, len(x) - OVERLAP), size)] for x in new]
-            every = sorted(set().union(*chunks))
+        size, aligned, first = CHUNK, False, dict.fromkeys(new, CHUNK)
+        while first:
+            starts = {x: [0, *range(at, len(x) - OVERLAP, size)] for x, at in first.items()}
+            chunks = {x: [x[a:b + OVERLAP] for a, b in zip(at, [*at[1:], len(x)], strict=True)] for x, at in starts.items()}
+            every = sorted(set().union(*chunks.values()))
             last = dict(zip(every, (x.tolist() for x in last_pieces(every)), strict=True))
-            failed = []
-            for unit, parts in zip(new, chunks, strict=True):
-                found = self._join_chunks([last[x] for x in parts], size)
+            failed = {}
+            for unit, parts in chunks.items():
+                found = self._join_chunks([last[x] for x in parts], starts[unit])
                 if found is None:
-                    failed.append(unit)
+                    failed[unit] = self._border(last[parts[0]], size)
                 else:
                     yield unit, self.spell(unit, found)
-            new, size = failed, 8 * size
-
-    def _join_chunks(self, last: list[list[int]], step: int) -> list[int] | None:
+            if aligned:
+                size *= 8
+            first = dict.fromkeys(failed, size) if aligned else failed
+            aligned = not aligned
+
+    def _border(self, last: list[int], most: int) -> int:
+        """The last place up to ``most`` where a piece of a chunk ends."""
+        end = len(last)
+        while end > most:
+            end -= int(self.sizes[last[end - 1]])
+        return end
+
+    def _join_chunks(self, last: list[list[int]], starts: list[int]) -> list[int] | None:
         """Pieces of a unit, read from its end; None if two neighbouring chunks have no piece in common."""
         sizes = self.sizes.tolist()
         k, end, found = len(last) - 1, len(last[-1]), []
         while end:
             piece = last[k][end - 1]
-            if k and end + step <= len(last[k - 1]) and last[k - 1][end + step - 1] == piece:
-                k, end = k - 1, end + step
+            back = end + starts[k] - starts[k - 1] if k else 0
+            if k and back <= len(last[k - 1]) and last[k - 1][back - 1] == piece:
+                k, end = k - 1, back
             found.append(piece)
             end -= sizes[piece]
         return None if k else found[::-1]

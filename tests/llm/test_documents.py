@@ -153,7 +153,7 @@ def test_very_long_words_take_seconds():
     rng = random.Random(3)
     words = ["".join(rng.choices(letters, k=size)) for letters, size in (
         ("abcdefghijklmnopqrstuvwxyz", 2_000_000), ("ACGT", 300_000), ("漢字仮名交じり文𠀀", 50_000), ("é_²x", 9000))]
-    words += ["a" * 100_000, "abc" * 5000, prose(8, 30_000).replace(" ", ""), "short"]
+    words += ["a" * 100_000, "abc" * 5000, "漢字仮名" * 3000 + "x" * 9000, "　" * 9000, prose(8, 30_000).replace(" ", ""), "short"]
     vocabulary = Vocabulary(MODEL)
     started = time.monotonic()
     found = encode.Encoder(vocabulary).encode(words)

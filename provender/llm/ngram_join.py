@@ -159,6 +159,16 @@ def _same(key: str, other: str) -> Column:
     return F.col(key).eqNullSafe(F.col(other))
 
 
+def _hooks(banded: DataFrame) -> DataFrame:
+    """Edges that connect the nodes (``node``, ``hub``) as their bands' hubs do: one per node, and some between hubs.
+
+    A node in many bands is hooked to the smallest of its hubs, and so are the
+    others of these hubs, which its near copies have in common with it.
+    """
+    hubs = banded.groupBy("node").agg(F.collect_set("hub").alias("hubs"))
+    return hubs.select(F.explode(F.array_append("hubs", F.col("node"))).alias("node"), F.array_min("hubs").alias("hub")).distinct()
+
+
 def _meetings(members: DataFrame, banded: DataFrame) -> DataFrame:
     """Per node: its ``block``, and all blocks (``others``, its own included) with nodes to compare it with.
 
@@ -172,9 +182,9 @@ def _meetings(members: DataFrame, banded: DataFrame) -> DataFrame:
     whole = members.where("parts = 1").select("node", F.col("component").alias("block"), F.array("component").alias("others"))
 
     banded = banded.join(members.where("parts > 1").select("node", "grams"), "node")
-    homes = banded.groupBy("node", "grams").agg(F.max(F.struct("n", "band")).alias("home"))
-    homes = homes.join(homes.groupBy("home").agg(parts), "home").select("node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block"))
-    placed = banded.select("node", "band").join(homes, "node")
+    homes = banded.groupBy("node", "grams").agg(F.max(F.struct("n", "band")).alias("home"), F.collect_list("band").alias("bands"))
+    homes = homes.join(homes.groupBy("home").agg(parts), "home")
+    placed = homes.select("node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block"), F.explode("bands").alias("band"))
     present = placed.groupBy("band", F.col("block").alias("other")).agg(F.count("*").alias("here"))
     met = placed.join(present, "band").where("block != other OR here > 1")
     return whole.union(met.groupBy("node", "block").agg(F.collect_set("other").alias("others")))
@@ -189,7 +199,7 @@ def _classes(docs: DataFrame, n: int, threshold: float, recall: float) -> tuple[
     banded = classes.select("node", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     banded = banded.join(hubs, "band").checkpoint()
-    candidates = connected_components(banded.select("node", "hub")).withColumnRenamed("root", "component")
+    candidates = connected_components(_hooks(banded)).withColumnRenamed("root", "component")
 
     members = classes.select("node", "copies", "grams", "first.*").join(candidates, "node").checkpoint()
     members = members.join(_meetings(members, banded), "node").checkpoint()

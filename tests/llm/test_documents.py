@@ -82,6 +82,21 @@ def test_texts_compared_in_a_chain_grow_with_its_length(spark, monkeypatch):
     assert sent[1] < 5 * sent[0]
 
 
+def test_links_among_near_copies_grow_with_their_number(spark, monkeypatch):
+    given, components = [], ngram_join.connected_components
+
+    def counted(edges):
+        a, b = edges.columns
+        given.append(edges.where(F.col(a) != F.col(b)).distinct().count())
+        return components(edges)
+
+    monkeypatch.setattr(ngram_join, "connected_components", counted)
+    words = prose(6, 200).split()
+    rows = [(i, " ".join([*words[:i], f"new{i}", *words[i + 1:]])) for i in range(0, 200, 2)]
+    assert {r.class_id for r in ngram_join.similar_documents(documents(spark, rows)).collect()} == {0}
+    assert given[0] < 2 * len(rows)  # one for each text, not one for each band that it shares
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.root for r in connected_components(edges).where("node < 50").collect()} == {0}

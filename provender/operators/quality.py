@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from provender.config import DEFAULT, Settings
+from provender.functions.columns import content_key
 
 
 def _blank(c):
@@ -60,11 +61,13 @@ def duplicate_invoice_lines(invoices: DataFrame) -> DataFrame:
     """Line ids with two or more rows, and how their copies differ.
 
     Lines without an id count as copies of one line. Lines are counted per id first. Only those of repeated ids are grouped by
-    their full content (NULL equal to NULL), so the last step sees distinct versions.
+    their content (NULL equal to NULL), for which a fingerprint stands, so the last step sees distinct versions.
     """
     repeated = invoices.groupBy(F.col("asinvoiceid").alias("_id")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    copies = invoices.join(repeated, F.col("asinvoiceid").eqNullSafe(F.col("_id")), "left_semi")
-    contents = copies.groupBy(*invoices.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = ["asinvoiceid", "loaded_at", "delivered_quantity"]
+    lines = invoices.select(*versions, content_key([F.col(c) for c in invoices.columns]).alias("_content"))
+    copies = lines.join(repeated, F.col("asinvoiceid").eqNullSafe(F.col("_id")))
+    contents = copies.groupBy(*versions, "_content").agg(F.count(F.lit(1)).alias("_copies"))
     return (
         contents.groupBy("asinvoiceid").agg(
             F.sum("_copies").alias("row_count"),

@@ -123,10 +123,10 @@ def _position(t: Tables, settings: Settings, purchase_orders: bool) -> DataFrame
     keys = [*([] if purchase_orders else ["asdcitemid"]), "inventory_date", "last_reported", "snapshot.content", "price", "price_nm", "price_pm",
             "w1_invoiced", *partner_keys, "t_shipping_country", *product_keys, *season]
     merged = rows.groupBy(*keys).agg(
-        F.sum("wtd_invoiced").alias("wtd_invoiced"), F.min("snapshot").alias("snapshot"),
+        F.sum("wtd_invoiced").alias("wtd_invoiced"), F.min("snapshot.asdcinventoryid").alias("asdcinventoryid"),
         *[F.any_value(k).alias(k) for k in ("shown", "total_wtd_sales_qty", "week_1_sales")])
     narrow = merged.select(
-        "inventory_date", "last_reported", "snapshot", "shown", *partner_keys, *product_keys,
+        "inventory_date", "last_reported", F.struct("asdcinventoryid", "content").alias("snapshot"), "shown", *partner_keys, *product_keys,
         *[F.coalesce(c(k), F.lit(0.0)).alias(k) for k in ("price", "price_nm", "price_pm")],
         as_double(zero_fallback(c("total_wtd_sales_qty"), c("wtd_invoiced"))).alias("wtd_sales"),
         as_double(zero_fallback(c("week_1_sales"), c("w1_invoiced"))).alias("w1_sales"),

@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.sql import DataFrameWriter, functions as F
 
 from provender.config import DEFAULT
 from provender.operators.quality import duplicate_invoice_lines
@@ -49,3 +50,25 @@ def test_newest_row_of_a_log_with_a_replayed_batch(spark):
                                 "id long, day date, _pos long, _epoch long")
     expected = sorted(map(repr, changelog.latest(log, ["id"]).select(log.columns).collect()))
     assert sorted(map(repr, changelog.latest_row(log, "id").select(log.columns).collect())) == expected
+
+
+@pytest.mark.parametrize("own", ["0", "3"])
+def test_wide_rows_are_stored_by_part_without_a_sort(spark, scratch, monkeypatch, own):
+    setting, during, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def seen(writer, *args, **options):
+        during.append(int(spark.conf.get(setting)))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", seen)
+    spark.conf.set(setting, own)
+    try:
+        # More parts in one task than files may be open at once, and rows without a date.
+        rows = spark.range(0, 300, 1, 1).selectExpr("id", "IF(id % 100 = 0, NULL, date_add(DATE '2024-01-01', int(id % 100))) AS day")
+        parts = store._write_parts(spark, rows, scratch, "g", "day")
+        assert during == [int(own) or store.PARTS_AT_ONCE] and spark.conf.get(setting) == own
+    finally:
+        spark.conf.unset(setting)
+    assert len(parts) == 100 and None in parts
+    stored = spark.read.parquet(f"{scratch}/data/gen=g").select("id", "day")
+    assert stored.count() == 300 and stored.exceptAll(rows).isEmpty()
